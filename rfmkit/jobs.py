@@ -12,10 +12,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rfmkit.plans import lifetime, profile, reports, segments
-from rfmkit.sources.ledger import load_ledger
-from rfmkit.sources.sinks import drop_table, drop_view, save_table
-from rfmkit.sources.tables import load_account_exclusions, load_clv_scenarios
+import uuid
+
+from rfmkit.plans import audience, history, lifetime, products, profile, reports, segments, shoppers
+from rfmkit.plans import ledger as ledger_plans
+from rfmkit.sources.ledger import load_ledger, table_path
+from rfmkit.sources.sinks import (
+    drop_table,
+    drop_view,
+    replace_table_version,
+    save_table,
+    snapshot,
+    table_location,
+    table_or_none,
+)
+from rfmkit.sources.tables import (
+    load_account_exclusions,
+    load_clv_scenarios,
+    load_products,
+    load_shopper_updates,
+)
 
 #: Names of the stored outputs.
 PROFILE_TABLE = "rfm_profile"
@@ -23,6 +39,12 @@ PROFILE_AS_WRITTEN_TABLE = "rfm_profile_as_written"
 SEGMENT_VIEW = "customer_segments"
 SEGMENT_AS_WRITTEN_VIEW = "customer_segments_as_written"
 MID_TIER_TABLE = "mid_tier"
+LEDGER_TABLE = "ledger"
+ACCEPTED_TABLE = "ledger_accepted"
+QUARANTINE_TABLE = "ledger_quarantine"
+DEDUP_TABLE = "ledger_dedup"
+SHOPPER_DIM_TABLE = "shopper_dim"
+CUSTOMER_360_TABLE = "customer_360"
 
 
 def _profile(spark: SparkSession, tables_dir: str, order: str = profile.BEST_HIGH) -> DataFrame:
@@ -205,3 +227,141 @@ def clv_scenario_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def negative_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lifetime.negative_balances(load_ledger(spark, tables_dir))
+
+
+# --- ledger hygiene ------------------------------------------------------------
+
+
+def ledger_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read the invoice-line export with the declared schema and store it as the ledger table."""
+    return save_table(load_ledger(spark, tables_dir), LEDGER_TABLE)
+
+
+def ledger_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copy the whole ledger to a new snapshot folder under the warehouse and read it back."""
+    target = f"{table_location(spark, 'ledger_snapshots')}/{uuid.uuid4().hex}"
+    return snapshot(load_ledger(spark, tables_dir), target)
+
+
+def ledger_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tag every line with the first rule it breaks; store accepted lines and the quarantine."""
+    checked = ledger_plans.validate_lines(load_ledger(spark, tables_dir))
+    accepted = save_table(checked.where(checked["reject_reason"].isNull()), ACCEPTED_TABLE)
+    rejected = save_table(checked.where(checked["reject_reason"].isNotNull()), QUARANTINE_TABLE)
+    return accepted.unionByName(rejected)
+
+
+def ledger_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ledger_plans.quality_report(load_ledger(spark, tables_dir))
+
+
+def duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ledger_plans.duplicate_lines(load_ledger(spark, tables_dir))
+
+
+def ledger_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the ledger with exact re-delivered copies removed."""
+    return save_table(ledger_plans.dedup_lines(load_ledger(spark, tables_dir)), DEDUP_TABLE)
+
+
+def invoice_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ledger_plans.invoice_totals(load_ledger(spark, tables_dir))
+
+
+def late_arrivals_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ledger_plans.late_arrivals(load_ledger(spark, tables_dir))
+
+
+def cancellation_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ledger_plans.match_returns(load_ledger(spark, tables_dir))
+
+
+# --- customer change feed --------------------------------------------------------
+
+
+def shopper_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shoppers.shopper_latest(load_shopper_updates(spark, tables_dir))
+
+
+def shopper_history_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the change feed into the customer dimension; merging the same feed again changes nothing."""
+    feed = load_shopper_updates(spark, tables_dir).select(shoppers.FEED_COLUMNS)
+    stored = table_or_none(spark, SHOPPER_DIM_TABLE)
+    if stored is not None:
+        feed = feed.unionByName(shoppers.dimension_as_changes(stored))
+    return replace_table_version(shoppers.shopper_history(feed), SHOPPER_DIM_TABLE)
+
+
+def customer_360(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store one wide row per profiled customer."""
+    ledger = load_ledger(spark, tables_dir)
+    wide = audience.customer_360(
+        profile.rfm_profile(ledger), ledger, load_shopper_updates(spark, tables_dir), load_account_exclusions(spark, tables_dir)
+    )
+    return save_table(wide, CUSTOMER_360_TABLE)
+
+
+def campaign_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audience.campaign_audience(
+        _profile(spark, tables_dir), load_shopper_updates(spark, tables_dir), load_account_exclusions(spark, tables_dir)
+    )
+
+
+def clv_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ledger = load_ledger(spark, tables_dir)
+    return audience.clv_model_comparison(profile.rfm_profile(ledger), ledger)
+
+
+# --- products --------------------------------------------------------------------
+
+
+def product_returns_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products.product_returns_rate(load_ledger(spark, tables_dir), load_products(spark, tables_dir))
+
+
+def product_description_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products.description_variants(load_ledger(spark, tables_dir), load_products(spark, tables_dir))
+
+
+def top_products_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ledger = load_ledger(spark, tables_dir)
+    return products.top_products_by_segment(segments.tactical_segments(profile.rfm_profile(ledger)), ledger)
+
+
+def realised_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products.realised_margin(load_ledger(spark, tables_dir), load_products(spark, tables_dir))
+
+
+def basket_pair_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products.basket_pair_affinity(load_ledger(spark, tables_dir))
+
+
+# --- history ---------------------------------------------------------------------
+
+
+def monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.monthly_revenue(load_ledger(spark, tables_dir))
+
+
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.cohort_retention(load_ledger(spark, tables_dir))
+
+
+def customer_interpurchase(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.customer_interpurchase(load_ledger(spark, tables_dir))
+
+
+def rfm_scores_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.rfm_scores_by_country(load_ledger(spark, tables_dir))
+
+
+def segment_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.segment_migration(load_ledger(spark, tables_dir))
+
+
+def clv_holdout_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.clv_holdout_backtest(load_ledger(spark, tables_dir))
+
+
+def monthly_segment_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.monthly_segment_snapshots(load_ledger(spark, tables_dir))

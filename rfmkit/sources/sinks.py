@@ -52,3 +52,29 @@ def snapshot(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def replace_table_version(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new version folder of table ``name`` and point the table at it.
+
+    Readers of the table see the old version until the new one is completely
+    written; the switch is one catalog update. Because the new version never
+    overwrites the folder it may read from, ``df`` may be computed from the
+    table itself, as merges and refreshes are.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    path = f"{table_location(spark, name)}__versions/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.catalog.createTable(name, path=path, source="parquet")
+    return spark.table(name)
+
+
+def table_or_none(spark: SparkSession, name: str) -> DataFrame | None:
+    """The table ``name`` if the catalog has it."""
+    return spark.table(name) if spark.catalog.tableExists(name) else None

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from rfmkit import jobs
-from rfmkit.plans import lifetime_sql, profile_sql, reports_sql
+from rfmkit.plans import ledger_sql, lifetime_sql, profile_sql, reports_sql
 from tests.reference import assert_same_rows
 
 CASES = {
@@ -55,3 +55,33 @@ def test_job_matches_reference_sql(spark, data_root, folder, name):
     job, sql = CASES[name]
     tables = os.path.join(data_root, folder)
     assert_same_rows(job(spark, tables), tables, sql, ordered=name in SORTED)
+
+
+
+
+MORE_CASES = {
+    "ledger_load": (jobs.ledger_load, ledger_sql.LEDGER_LOAD),
+    "ledger_snapshot": (jobs.ledger_snapshot, ledger_sql.LEDGER_LOAD),
+    "ledger_validation": (jobs.ledger_validation, ledger_sql.LEDGER_VALIDATION),
+    "duplicate_lines": (jobs.duplicate_lines, ledger_sql.DUPLICATE_LINES),
+    "ledger_dedup": (jobs.ledger_dedup, ledger_sql.LEDGER_DEDUP),
+    "ledger_quality_report": (jobs.ledger_quality_report, ledger_sql.LEDGER_QUALITY_REPORT),
+    "invoice_totals": (jobs.invoice_totals, ledger_sql.INVOICE_TOTALS),
+    "late_arrivals_report": (jobs.late_arrivals_report, ledger_sql.LATE_ARRIVALS_REPORT),
+    "cancellation_matching": (jobs.cancellation_matching, ledger_sql.CANCELLATION_MATCHING),
+    "shopper_latest": (jobs.shopper_latest, ledger_sql.SHOPPER_LATEST),
+    "shopper_history_merge": (jobs.shopper_history_merge, ledger_sql.SHOPPER_HISTORY_MERGE),
+    "product_returns_rate": (jobs.product_returns_rate, ledger_sql.PRODUCT_RETURNS_RATE),
+    "realised_margin": (jobs.realised_margin, ledger_sql.REALISED_MARGIN),
+    "monthly_revenue": (jobs.monthly_revenue, ledger_sql.MONTHLY_REVENUE),
+    "cohort_retention": (jobs.cohort_retention, ledger_sql.COHORT_RETENTION),
+    "customer_interpurchase": (jobs.customer_interpurchase, ledger_sql.CUSTOMER_INTERPURCHASE),
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(MORE_CASES))
+def test_feed_job_matches_reference_sql(spark, data_root, folder, name):
+    job, sql = MORE_CASES[name]
+    tables = os.path.join(data_root, folder)
+    assert_same_rows(job(spark, tables), tables, sql)

@@ -10,13 +10,16 @@ write them as tables of the session's catalog (see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
 import uuid
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
 from rfmkit.plans import audience, history, lifetime, products, profile, reports, segments, shoppers
 from rfmkit.plans import ledger as ledger_plans
-from rfmkit.sources.ledger import load_ledger, table_path
+from rfmkit.streaming import ledger_streams as streams
+from rfmkit.session import stream_checkpoint_root
+from rfmkit.sources.ledger import LEDGER_SCHEMA, load_ledger
 from rfmkit.sources.sinks import (
     drop_table,
     drop_view,
@@ -27,6 +30,7 @@ from rfmkit.sources.sinks import (
     table_or_none,
 )
 from rfmkit.sources.tables import (
+    SHOPPER_UPDATES_SCHEMA,
     load_account_exclusions,
     load_clv_scenarios,
     load_products,
@@ -365,3 +369,89 @@ def clv_holdout_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_segment_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.monthly_segment_snapshots(load_ledger(spark, tables_dir))
+
+
+# --- streams ---------------------------------------------------------------------
+#
+# Each run below starts a stream with a fresh checkpoint under the session's
+# streaming checkpoint root and processes everything present in the tables
+# folder (``availableNow``). The library functions in
+# :mod:`rfmkit.streaming.ledger_streams` take an explicit checkpoint, so a
+# deployment restarts a stream by calling them again with the same one.
+
+
+def _stream_run(spark: SparkSession, name: str) -> str:
+    return f"{stream_checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def _sink_folder(spark: SparkSession, name: str) -> str:
+    return f"{table_location(spark, name)}__runs/{uuid.uuid4().hex}"
+
+
+def _point_table(spark: SparkSession, name: str, path: str, schema) -> DataFrame:
+    """Register (or re-point) table ``name`` at a sink folder and return its rows."""
+    if spark.catalog.tableExists(name):
+        spark.sql(f"DROP TABLE {name}")
+    spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
+    return spark.table(name)
+
+
+def _ledger_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    folder, pattern = streams.source_of(tables_dir, "retail_lines")
+    return streams.read_stream(spark, folder, LEDGER_SCHEMA, pattern)
+
+
+def stream_ledger_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream exports into the ledger table, with rejected lines in the quarantine table."""
+    ledger_path, quarantine_path = _sink_folder(spark, "stream_ledger"), _sink_folder(spark, "stream_quarantine")
+    accepted, rejected = streams.ingest_ledger(
+        _ledger_stream(spark, tables_dir), ledger_path, quarantine_path, _stream_run(spark, "ingest")
+    )
+    accepted = _point_table(spark, "stream_ledger", ledger_path, accepted.schema)
+    rejected = _point_table(spark, "stream_quarantine", quarantine_path, rejected.schema)
+    return accepted.withColumn("reject_reason", F.lit(None).cast("string")).unionByName(rejected)
+
+
+def stream_dedup_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream exports into the deduplicated ledger, dropping re-sent lines."""
+    out = _sink_folder(spark, "stream_ledger_dedup")
+    rows = streams.dedup_stream(_ledger_stream(spark, tables_dir), out, _stream_run(spark, "dedup"))
+    return _point_table(spark, "stream_ledger_dedup", out, rows.schema)
+
+
+def stream_hourly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly sales totals from the stream; late lines are kept in their own table."""
+    late = _sink_folder(spark, "stream_late_lines")
+    totals, late_rows = streams.hourly_sales(
+        _ledger_stream(spark, tables_dir), "stream_hourly_sales", late, _stream_run(spark, "hourly")
+    )
+    _point_table(spark, "stream_late_lines", late, late_rows.schema)
+    return totals
+
+
+def stream_daily_revenue_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streams.daily_revenue_upsert(_ledger_stream(spark, tables_dir), "stream_daily_revenue", _stream_run(spark, "daily"))
+
+
+def stream_customer_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streams.customer_running_totals(
+        _ledger_stream(spark, tables_dir), "stream_customer_totals", _stream_run(spark, "totals")
+    )
+
+
+def stream_shopper_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    folder, pattern = streams.source_of(tables_dir, "shopper_updates")
+    feed = streams.read_stream(spark, folder, SHOPPER_UPDATES_SCHEMA, pattern)
+    return streams.shopper_upsert(feed, "stream_shoppers", _stream_run(spark, "shoppers"))
+
+
+def stream_negative_balance_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streams.negative_balance_alerts(
+        _ledger_stream(spark, tables_dir), "stream_balance_alerts", _stream_run(spark, "alerts")
+    )
+
+
+def stream_profile_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streams.profile_refresh(
+        _ledger_stream(spark, tables_dir), "stream_rfm_profile", "stream_customer_segments", _stream_run(spark, "profile")
+    )

@@ -16,7 +16,16 @@ from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DecimalType
+from pyspark.sql.types import (
+    DateType,
+    DecimalType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 from rfmkit.functions.dates import day_diff
 from rfmkit.functions.money import line_amount, round_ratio
@@ -46,6 +55,26 @@ PROFILE_COLUMNS = [
     "projected_clv",
 ]
 
+PROFILE_SCHEMA = StructType(
+    [
+        StructField("customer_id", LongType()),
+        StructField("last_purchase_ts", TimestampNTZType()),
+        StructField("recency", IntegerType()),
+        StructField("frequency", LongType()),
+        StructField("monetary", DecimalType(38, 4)),
+        StructField("total_units", LongType()),
+        StructField("r_score", IntegerType()),
+        StructField("f_score", IntegerType()),
+        StructField("m_score", IntegerType()),
+        StructField("recency_label", StringType()),
+        StructField("frequency_label", StringType()),
+        StructField("monetary_label", StringType()),
+        StructField("rfm_score", StringType()),
+        StructField("avg_order_value", DecimalType(18, 2)),
+        StructField("projected_clv", DecimalType(18, 2)),
+    ]
+)
+
 DEFAULT_GROSS_MARGIN = Fraction(2, 5)
 DEFAULT_LIFESPAN_YEARS = Fraction(3)
 

@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rfmkit.plans import audience, history, lifetime, products, profile, reports, segments, shoppers
+from rfmkit.plans import approximate, audience, history, incremental, lifetime, products, profile, reports, segments, shoppers
 from rfmkit.plans import ledger as ledger_plans
 from rfmkit.streaming import ledger_streams as streams
 from rfmkit.session import stream_checkpoint_root
@@ -455,3 +455,32 @@ def stream_profile_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streams.profile_refresh(
         _ledger_stream(spark, tables_dir), "stream_rfm_profile", "stream_customer_segments", _stream_run(spark, "profile")
     )
+
+
+def incremental_metrics_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge every arrival date of the ledger into a fresh per-customer metrics table."""
+    root = _stream_run(spark, "metrics-merge")
+    return incremental.merge_daily_batches(load_ledger(spark, tables_dir), "customer_sales_metrics", root)
+
+
+# --- approximate and sampled ---------------------------------------------------------
+
+
+def approx_rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approximate.approx_rfm_scores(profile.rfm_metrics(load_ledger(spark, tables_dir)))
+
+
+def approx_spend_percentile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approximate.approx_spend_percentile(profile.rfm_metrics(load_ledger(spark, tables_dir)))
+
+
+def approx_monthly_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approximate.approx_monthly_buyers(load_ledger(spark, tables_dir))
+
+
+def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approximate.approx_top_products(load_ledger(spark, tables_dir))
+
+
+def segment_stratified_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approximate.stratified_sample(_segments(spark, tables_dir))

@@ -15,7 +15,19 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rfmkit.plans import approximate, audience, history, incremental, lifetime, products, profile, reports, segments, shoppers
+from rfmkit.plans import (
+    approximate,
+    audience,
+    history,
+    incremental,
+    lifetime,
+    models,
+    products,
+    profile,
+    reports,
+    segments,
+    shoppers,
+)
 from rfmkit.plans import ledger as ledger_plans
 from rfmkit.streaming import ledger_streams as streams
 from rfmkit.session import stream_checkpoint_root
@@ -484,3 +496,25 @@ def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def segment_stratified_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approximate.stratified_sample(_segments(spark, tables_dir))
+
+
+# --- models ----------------------------------------------------------------------------
+
+CHURN_QUALITY_TABLE = "churn_model_quality"
+
+
+def rfm_kmeans_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.kmeans_clusters(_profile(spark, tables_dir))
+
+
+def churn_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit and save the churn model, store its holdout quality, and return the scored customers."""
+    path = models.new_model_path(table_location(spark, "models"), "churn_propensity")
+    scored, quality = models.churn_propensity(load_ledger(spark, tables_dir), path)
+    report = spark.createDataFrame([{"model_path": path, **{k: float(v) for k, v in quality.items()}}])
+    save_table(report, CHURN_QUALITY_TABLE)
+    return scored
+
+
+def revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.revenue_forecast(load_ledger(spark, tables_dir))

@@ -103,7 +103,7 @@ def rfm_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rfm_profile_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the profile in the original script's direction (1 = best) and store it."""
+    """Build the profile in the inverted direction (1 = best on each axis) and store it."""
     drop_table(spark, PROFILE_AS_WRITTEN_TABLE)
     return save_table(_profile(spark, tables_dir, profile.AS_WRITTEN), PROFILE_AS_WRITTEN_TABLE)
 
@@ -115,7 +115,7 @@ def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customer_segments_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Segment view over the profile scored in the original script's direction."""
+    """Segment view over the profile scored in the inverted direction (1 = best)."""
     rfm_profile_as_written(spark, tables_dir)
     return segments.publish_segment_view(spark, SEGMENT_AS_WRITTEN_VIEW, PROFILE_AS_WRITTEN_TABLE)
 

@@ -34,7 +34,7 @@ from rfmkit.operators.ranking import with_ntile
 
 #: Score direction where 4 marks the best customer on each axis.
 BEST_HIGH = "best_high"
-#: Score direction of the original script, where 1 marks the best customer.
+#: Inverted score direction, kept for continuity with older reports: 1 marks the best customer.
 AS_WRITTEN = "as_written"
 
 PROFILE_COLUMNS = [

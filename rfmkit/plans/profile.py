@@ -89,12 +89,13 @@ def as_fraction(x) -> Fraction:
 
 
 def is_valid_sale() -> Column:
-    """A line counts as a sale: known customer, positive quantity, positive price (null fails)."""
-    return (
-        F.col("customer_id").isNotNull()
-        & F.coalesce(F.col("quantity") > 0, F.lit(False))
-        & F.coalesce(F.col("unit_price") > 0, F.lit(False))
-    )
+    """A line counts as a sale: known customer, positive quantity, positive price.
+
+    A null quantity or price makes the predicate null, which a filter or a
+    ``when`` treats as false; plain comparisons let the filter reach the
+    Parquet scan.
+    """
+    return F.col("customer_id").isNotNull() & (F.col("quantity") > 0) & (F.col("unit_price") > 0)
 
 
 def valid_sales(ledger: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from rfmkit.plans import (
     incremental,
     lifetime,
     models,
+    probabilistic,
     products,
     profile,
     reports,
@@ -518,3 +519,7 @@ def churn_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.revenue_forecast(load_ledger(spark, tables_dir))
+
+
+def probabilistic_clv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return probabilistic.probabilistic_clv(load_ledger(spark, tables_dir))

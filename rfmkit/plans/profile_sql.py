@@ -29,43 +29,43 @@ def _labels(col: str, labels: list[str]) -> str:
     return f"CASE {col} {whens} END"
 
 
-def metrics_ctes(source: str = "retail_lines") -> str:
-    """CTEs ``anchor``, ``valid`` and ``metrics`` over a ledger relation."""
+def metrics_ctes(source: str = "retail_lines", p: str = "") -> str:
+    """CTEs ``{p}anchor``, ``{p}valid`` and ``{p}metrics`` over a ledger relation."""
     return f"""
-anchor AS (SELECT MAX(invoice_ts) AS anchor_ts FROM {source}),
-valid AS (
+{p}anchor AS (SELECT MAX(invoice_ts) AS anchor_ts FROM {source}),
+{p}valid AS (
   SELECT customer_id, invoice_no, invoice_ts, CAST(quantity * unit_price AS DECIMAL(38,4)) AS amount, quantity
   FROM {source}
   WHERE customer_id IS NOT NULL AND quantity > 0 AND unit_price > 0
 ),
-agg AS (
+{p}agg AS (
   SELECT customer_id, MAX(invoice_ts) AS last_purchase_ts, COUNT(DISTINCT invoice_no) AS frequency,
          CAST(SUM(amount) AS DECIMAL(38,4)) AS monetary, CAST(SUM(quantity) AS BIGINT) AS total_units
-  FROM valid GROUP BY customer_id
+  FROM {p}valid GROUP BY customer_id
 ),
-metrics AS (
+{p}metrics AS (
   SELECT g.customer_id, g.last_purchase_ts,
          CAST({day_diff('g.last_purchase_ts', 'a.anchor_ts')} AS INTEGER) AS recency,
          CAST(g.frequency AS BIGINT) AS frequency, g.monetary, g.total_units
-  FROM agg g CROSS JOIN anchor a
+  FROM {p}agg g CROSS JOIN {p}anchor a
 )"""
 
 
-def profile_ctes(order: str = "best_high", source: str = "retail_lines") -> str:
-    """CTEs ending in ``profile``, the fifteen profile columns."""
+def profile_ctes(order: str = "best_high", source: str = "retail_lines", p: str = "", with_: bool = True) -> str:
+    """CTEs ending in ``{p}profile`` (fifteen profile columns) and ``{p}segments``."""
     r, f, m = _ORDERS[order]
     return (
-        "WITH "
-        + metrics_ctes(source)
+        ("WITH " if with_ else ", ")
+        + metrics_ctes(source, p)
         + f""",
-scored AS (
+{p}scored AS (
   SELECT *,
     CAST(NTILE(4) OVER (ORDER BY {r}, customer_id) AS INTEGER) AS r_score,
     CAST(NTILE(4) OVER (ORDER BY {f}, customer_id) AS INTEGER) AS f_score,
     CAST(NTILE(4) OVER (ORDER BY {m}, customer_id) AS INTEGER) AS m_score
-  FROM metrics
+  FROM {p}metrics
 ),
-profile AS (
+{p}profile AS (
   SELECT customer_id, last_purchase_ts, recency, frequency, monetary, total_units, r_score, f_score, m_score,
     {_labels('r_score', RECENCY_LABELS)} AS recency_label,
     {_labels('f_score', FREQUENCY_LABELS)} AS frequency_label,
@@ -73,10 +73,10 @@ profile AS (
     CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR) AS rfm_score,
     CASE WHEN frequency > 0 THEN {ratio('monetary', 'frequency', 2, 4, 0, 18)} END AS avg_order_value,
     {ratio('monetary * 6', '5', 2, 4, 0, 18)} AS projected_clv
-  FROM scored
+  FROM {p}scored
 ),
-segments AS (
-  SELECT *, {case_sql(TACTICAL_RULES, TACTICAL_DEFAULT)} AS tactical_segment FROM profile
+{p}segments AS (
+  SELECT *, {case_sql(TACTICAL_RULES, TACTICAL_DEFAULT)} AS tactical_segment FROM {p}profile
 )
 """
     )

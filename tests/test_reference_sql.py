@@ -85,3 +85,35 @@ def test_feed_job_matches_reference_sql(spark, data_root, folder, name):
     job, sql = MORE_CASES[name]
     tables = os.path.join(data_root, folder)
     assert_same_rows(job(spark, tables), tables, sql)
+
+
+from rfmkit.plans import history_sql
+
+HISTORY_CASES = {
+    "rfm_scores_by_country": (jobs.rfm_scores_by_country, history_sql.RFM_SCORES_BY_COUNTRY),
+    "segment_migration": (jobs.segment_migration, history_sql.SEGMENT_MIGRATION),
+    "clv_holdout_backtest": (jobs.clv_holdout_backtest, history_sql.CLV_HOLDOUT_BACKTEST),
+    "monthly_segment_snapshots": (jobs.monthly_segment_snapshots, history_sql.MONTHLY_SEGMENT_SNAPSHOTS),
+    "top_products_by_segment": (jobs.top_products_by_segment, history_sql.TOP_PRODUCTS_BY_SEGMENT),
+    "basket_pair_affinity": (jobs.basket_pair_affinity, history_sql.BASKET_PAIR_AFFINITY),
+    "customer_360": (jobs.customer_360, history_sql.CUSTOMER_360),
+    "clv_model_comparison": (jobs.clv_model_comparison, history_sql.CLV_MODEL_COMPARISON),
+    "campaign_audience": (jobs.campaign_audience, history_sql.CAMPAIGN_AUDIENCE),
+    "incremental_metrics_merge": (jobs.incremental_metrics_merge, history_sql.INCREMENTAL_METRICS_MERGE),
+    "stream_ledger_ingest": (jobs.stream_ledger_ingest, ledger_sql.LEDGER_VALIDATION),
+    "stream_dedup_lines": (jobs.stream_dedup_lines, ledger_sql.LEDGER_DEDUP),
+    "stream_customer_running_totals": (jobs.stream_customer_running_totals, history_sql.STREAM_CUSTOMER_RUNNING_TOTALS),
+    "stream_daily_revenue_upsert": (jobs.stream_daily_revenue_upsert, history_sql.STREAM_DAILY_REVENUE_UPSERT),
+    "stream_hourly_sales": (jobs.stream_hourly_sales, history_sql.STREAM_HOURLY_SALES),
+    "stream_negative_balance_alerts": (jobs.stream_negative_balance_alerts, history_sql.STREAM_NEGATIVE_BALANCE_ALERTS),
+    "stream_shopper_upsert": (jobs.stream_shopper_upsert, ledger_sql.SHOPPER_LATEST),
+    "stream_profile_refresh": (jobs.stream_profile_refresh, profile_sql.CUSTOMER_SEGMENTS),
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(HISTORY_CASES))
+def test_history_job_matches_reference_sql(spark, data_root, folder, name):
+    job, sql = HISTORY_CASES[name]
+    tables = os.path.join(data_root, folder)
+    assert_same_rows(job(spark, tables), tables, sql)

@@ -180,3 +180,19 @@ SELECT customer_id, MAX(invoice_ts) AS last_purchase_ts, COUNT(DISTINCT invoice_
   CAST(SUM(quantity * unit_price) AS DECIMAL(38,4)) AS monetary, CAST(SUM(quantity) AS BIGINT) AS total_units,
   COUNT(*) AS lines
 FROM retail_lines WHERE customer_id IS NOT NULL AND quantity > 0 AND unit_price > 0 GROUP BY customer_id"""
+
+
+def _normalised(col: str) -> str:
+    inner = f"regexp_replace(nfc_normalize({col}), '\\s+', ' ', 'g')"
+    return f"NULLIF(upper(regexp_replace({inner}, '^ +| +$', '', 'g')), '')"
+
+
+PRODUCT_DESCRIPTION_VARIANTS = f"""
+WITH l AS (SELECT stock_code, description, {_normalised('description')} AS norm FROM retail_lines WHERE stock_code IS NOT NULL),
+raw AS (SELECT stock_code, COUNT(DISTINCT description) AS raw_variants FROM l GROUP BY 1),
+t AS (SELECT stock_code, norm, COUNT(*) AS n FROM l WHERE norm IS NOT NULL GROUP BY 1, 2),
+c AS (SELECT stock_code, COUNT(*) AS normalised_variants, arg_min(norm, (-n, norm)) AS top_description FROM t GROUP BY 1),
+cat AS (SELECT stock_code, {_normalised('description')} AS cat FROM products)
+SELECT c.stock_code, raw.raw_variants, c.normalised_variants, c.top_description,
+  COALESCE(c.top_description = cat.cat, false) AS catalogue_match
+FROM c JOIN raw USING (stock_code) LEFT JOIN cat USING (stock_code)"""

@@ -108,6 +108,7 @@ HISTORY_CASES = {
     "stream_negative_balance_alerts": (jobs.stream_negative_balance_alerts, history_sql.STREAM_NEGATIVE_BALANCE_ALERTS),
     "stream_shopper_upsert": (jobs.stream_shopper_upsert, ledger_sql.SHOPPER_LATEST),
     "stream_profile_refresh": (jobs.stream_profile_refresh, profile_sql.CUSTOMER_SEGMENTS),
+    "product_description_variants": (jobs.product_description_variants, history_sql.PRODUCT_DESCRIPTION_VARIANTS),
 }
 
 

@@ -65,8 +65,12 @@ CUSTOMER_360_TABLE = "customer_360"
 
 
 def _profile(spark: SparkSession, tables_dir: str, order: str = profile.BEST_HIGH) -> DataFrame:
-    """The profile of the stored ledger (not written)."""
-    return profile.rfm_profile(load_ledger(spark, tables_dir), order).cache()
+    """The profile of the stored ledger (not written).
+
+    Scoring ends in a checkpoint, so the profile is a projection over stored
+    customer rows and reports that read it twice do not rebuild it.
+    """
+    return profile.rfm_profile(load_ledger(spark, tables_dir), order)
 
 
 def _segments(spark: SparkSession, tables_dir: str) -> DataFrame:

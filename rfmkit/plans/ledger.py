@@ -149,13 +149,21 @@ def late_arrivals(ledger: DataFrame) -> DataFrame:
 def match_returns(ledger: DataFrame) -> DataFrame:
     """Match each return line to the latest earlier sale of the same product to the same customer.
 
-    An as-of join expressed as one running window: sales and returns of a
-    (customer, product) pair are ordered by time, sales before returns at the
-    same instant, and each return takes the running maximum of the sales seen
-    so far as (time, invoice number, quantity). Returns with no earlier sale
-    get nulls. The window is partitioned by customer and product, so a heavy
-    buyer's lines spread over all the products they bought.
+    An as-of join in two exact parts, so that no task holds more than one
+    (customer, product, day) of lines however busy a customer or product is:
+
+    * within the return's own day, a running maximum of the sales seen so far
+      as (time, invoice number, quantity), ordered by time with sales before
+      returns at the same instant;
+    * from earlier days, the best sale of each (customer, product, day) is
+      aggregated first (a partial aggregate, so hot pairs shrink before the
+      shuffle) and carried forward over days; this window holds at most one
+      row per distinct day of the pair.
+
+    The greater of the two is the match. Returns with no earlier sale get
+    nulls.
     """
+    pair_day = ["customer_id", "stock_code", "_day"]
     dated = ledger.where(F.col("customer_id").isNotNull() & F.col("invoice_ts").isNotNull())
     events = dated.where((F.col("quantity") > 0) | (F.col("quantity") < 0)).select(
         "customer_id",
@@ -164,15 +172,26 @@ def match_returns(ledger: DataFrame) -> DataFrame:
         "invoice_ts",
         "quantity",
         (F.col("quantity") < 0).alias("_is_return"),
+        F.unix_date(F.to_date("invoice_ts")).alias("_day"),
     )
     sale = F.when(~F.col("_is_return"), F.struct(F.col("invoice_ts").alias("ts"), F.col("invoice_no").alias("inv"), F.col("quantity").alias("qty")))
-    w = (
-        Window.partitionBy("customer_id", "stock_code")
+
+    day_best = events.where(~F.col("_is_return")).groupBy(*pair_day).agg(F.max(sale).alias("_best"))
+    return_days = events.where(F.col("_is_return")).select(*pair_day).distinct()
+    keys = day_best.withColumn("_ret", F.lit(False)).unionByName(
+        return_days.select(*pair_day, F.lit(None).cast(day_best.schema["_best"].dataType).alias("_best"), F.lit(True).alias("_ret"))
+    )
+    earlier_days = Window.partitionBy("customer_id", "stock_code").orderBy("_day").rangeBetween(Window.unboundedPreceding, -1)
+    carried = keys.withColumn("_prior", F.max("_best").over(earlier_days)).where(F.col("_ret")).select(*pair_day, "_prior")
+
+    same_day = (
+        Window.partitionBy(*pair_day)
         .orderBy(F.col("invoice_ts").asc(), F.col("_is_return").asc())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    matched = events.withColumn("_m", F.max(sale).over(w))
-    return matched.where(F.col("_is_return")).select(
+    returns = events.withColumn("_m", F.max(sale).over(same_day)).where(F.col("_is_return"))
+    matched = returns.join(carried, pair_day, "left").withColumn("_m", F.greatest("_m", "_prior"))
+    return matched.select(
         "customer_id",
         "stock_code",
         F.col("invoice_no").alias("return_invoice_no"),

@@ -328,6 +328,13 @@ def campaign_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def campaign_audience_by_track(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audience funnel per promotion track and account channel, to size campaigns before export."""
+    return audience.campaign_audience_by_track(
+        _profile(spark, tables_dir), load_shopper_updates(spark, tables_dir), load_account_exclusions(spark, tables_dir)
+    )
+
+
 def clv_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     ledger = load_ledger(spark, tables_dir)
     return audience.clv_model_comparison(profile.rfm_profile(ledger), ledger)

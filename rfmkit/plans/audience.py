@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DecimalType, LongType, StringType
 
+from rfmkit.functions.rules import PROMOTION_DEFAULT, PROMOTION_RULES, rule_column
 from rfmkit.plans import lifetime, reports
 from rfmkit.plans.segments import tactical_segments
 from rfmkit.plans.shoppers import shopper_latest
@@ -80,6 +81,49 @@ def campaign_audience(profile: DataFrame, feed: DataFrame, exclusions: DataFrame
     )
 
 
+def campaign_audience_by_track(profile: DataFrame, feed: DataFrame, exclusions: DataFrame) -> DataFrame:
+    """Campaign sizing: per promotion track and account channel, how profiled customers narrow to the audience.
+
+    Each count keeps the customers who pass every earlier step: profiled, with
+    an open account, contactable (opted in, with an e-mail address), not on
+    the exclusion list, and not suppressed. The last count is the size of the
+    track's audience in :func:`campaign_audience`. ``channel`` is the open
+    account's normalised channel, null for customers with no open account or
+    no channel. Every input is reduced to one row per customer before the
+    joins, and the counts are one aggregation over those rows.
+    """
+    tracks = profile.select(
+        "customer_id",
+        rule_column(PROMOTION_RULES, PROMOTION_DEFAULT).alias("promotion_strategy"),
+        F.coalesce(reports.is_suppressed(), F.lit(False)).alias("_suppressed"),
+    )
+    contact = shopper_latest(feed).select(
+        "customer_id",
+        "channel",
+        F.lit(True).alias("_open"),
+        (F.coalesce(F.col("marketing_opt_in"), F.lit(False)) & F.col("email").isNotNull() & (F.length("email") > 0)).alias(
+            "_contactable"
+        ),
+    )
+    listed = exclusions.where(F.col("customer_id").isNotNull()).select("customer_id").distinct().withColumn("_listed", F.lit(True))
+    rows = tracks.join(contact, "customer_id", "left").join(listed, "customer_id", "left")
+    has_open = F.coalesce(F.col("_open"), F.lit(False))
+    contactable = has_open & F.coalesce(F.col("_contactable"), F.lit(False))
+    not_excluded = contactable & ~F.coalesce(F.col("_listed"), F.lit(False))
+    audience = not_excluded & ~F.col("_suppressed")
+
+    def count_if(flag: Column) -> Column:
+        return F.sum(F.when(flag, 1).otherwise(0)).cast(LongType())
+
+    return rows.groupBy("promotion_strategy", "channel").agg(
+        F.count(F.lit(1)).alias("profiled_customers"),
+        count_if(has_open).alias("open_accounts"),
+        count_if(contactable).alias("contactable"),
+        count_if(not_excluded).alias("not_excluded"),
+        count_if(audience).alias("audience"),
+    )
+
+
 def clv_model_comparison(profile: DataFrame, ledger: DataFrame) -> DataFrame:
     """The three CLV models summed per tactical segment, with the model that sums highest."""
     segs = tactical_segments(profile).select("customer_id", "tactical_segment", "projected_clv")

@@ -142,6 +142,29 @@ WHERE l.marketing_opt_in AND l.email IS NOT NULL AND length(l.email) > 0
   AND p.customer_id NOT IN (SELECT customer_id FROM account_exclusions)
   AND NOT (p.rfm_score = '111' AND p.recency > 300)"""
 
+CAMPAIGN_AUDIENCE_BY_TRACK = profile_ctes() + f"""
+, latest AS ({_LATEST.replace('WITH d AS', 'SELECT * FROM (WITH d AS', 1)})),
+listed AS (SELECT DISTINCT customer_id FROM account_exclusions WHERE customer_id IS NOT NULL),
+flags AS (
+  SELECT
+    CASE WHEN r_score >= 4 AND f_score >= 4 THEN 'VIP - Loyalty Rewards & Exclusives'
+         WHEN r_score <= 2 AND f_score >= 3 THEN 'At Risk - Winback High-Discount Incentives'
+         WHEN f_score = 1 THEN 'New - Welcome Onboarding Offers' ELSE 'Standard Contextual Campaign' END AS promotion_strategy,
+    l.channel,
+    l.customer_id IS NOT NULL AS has_open,
+    l.customer_id IS NOT NULL AND coalesce(l.marketing_opt_in, false) AND l.email IS NOT NULL AND length(l.email) > 0
+      AS contactable,
+    x.customer_id IS NOT NULL AS listed,
+    coalesce(p.rfm_score = '111' AND p.recency > 300, false) AS suppressed
+  FROM profile p LEFT JOIN latest l USING (customer_id) LEFT JOIN listed x USING (customer_id)
+)
+SELECT promotion_strategy, channel, COUNT(*) AS profiled_customers,
+  CAST(SUM(CASE WHEN has_open THEN 1 ELSE 0 END) AS BIGINT) AS open_accounts,
+  CAST(SUM(CASE WHEN contactable THEN 1 ELSE 0 END) AS BIGINT) AS contactable,
+  CAST(SUM(CASE WHEN contactable AND NOT listed THEN 1 ELSE 0 END) AS BIGINT) AS not_excluded,
+  CAST(SUM(CASE WHEN contactable AND NOT listed AND NOT suppressed THEN 1 ELSE 0 END) AS BIGINT) AS audience
+FROM flags GROUP BY 1, 2"""
+
 STREAM_CUSTOMER_RUNNING_TOTALS = """
 SELECT customer_id, MIN(invoice_ts) AS first_purchase_ts, MAX(invoice_ts) AS last_purchase_ts, COUNT(*) AS lines,
   COUNT(DISTINCT invoice_no) AS invoices, CAST(SUM(quantity * unit_price) AS DECIMAL(38,4)) AS monetary,

@@ -148,6 +148,13 @@ def basket_pair_affinity(ledger: DataFrame, min_share: float = 0.001, min_count:
     dropped before pairs are formed, and pairs are counted with map-side
     combining. Baskets are distinct (invoice, product) sets of valid sales,
     service codes left out.
+
+    Pair counts are exact, so every co-occurrence in a basket is counted once.
+    The work per basket is bounded by the catalogue rather than by the data:
+    repeated lines collapse to one (invoice, product) row before pairing, so
+    even an invoice holding a large share of all lines yields at most one row
+    per frequent product, and the join output feeds a partial aggregation in
+    the same task, so only combined (pair, count) rows are shuffled.
     """
     baskets = (
         ledger.where(is_valid_sale() & F.col("invoice_no").isNotNull() & ~F.col("stock_code").isin(SERVICE_CODES))

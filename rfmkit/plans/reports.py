@@ -152,10 +152,15 @@ def active_low_spenders(profile: DataFrame) -> DataFrame:
     )
 
 
+def is_suppressed(idle_days: int = 300) -> Column:
+    """Lowest code ``111`` and idle for more than ``idle_days``: kept out of paid audiences."""
+    return (F.col("rfm_score") == "111") & (F.col("recency") > idle_days)
+
+
 def suppression_list(profile: DataFrame, idle_days: int = 300) -> DataFrame:
     """Code ``111`` customers idle for more than ``idle_days``, to leave out of paid audiences."""
     return (
-        profile.where((F.col("rfm_score") == "111") & (F.col("recency") > idle_days))
+        profile.where(is_suppressed(idle_days))
         .select(*CORE, "rfm_score")
         .orderBy(F.col("recency").desc_nulls_first(), _tie())
     )

@@ -99,6 +99,7 @@ HISTORY_CASES = {
     "customer_360": (jobs.customer_360, history_sql.CUSTOMER_360),
     "clv_model_comparison": (jobs.clv_model_comparison, history_sql.CLV_MODEL_COMPARISON),
     "campaign_audience": (jobs.campaign_audience, history_sql.CAMPAIGN_AUDIENCE),
+    "campaign_audience_by_track": (jobs.campaign_audience_by_track, history_sql.CAMPAIGN_AUDIENCE_BY_TRACK),
     "incremental_metrics_merge": (jobs.incremental_metrics_merge, history_sql.INCREMENTAL_METRICS_MERGE),
     "stream_ledger_ingest": (jobs.stream_ledger_ingest, ledger_sql.LEDGER_VALIDATION),
     "stream_dedup_lines": (jobs.stream_dedup_lines, ledger_sql.LEDGER_DEDUP),

@@ -16,7 +16,7 @@ tasks instead of landing in one.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -115,6 +115,65 @@ def with_ntile(
     return ranked.withColumn(out, ntile_of(_POS, _N, k)).drop(_POS, _N)
 
 
+def with_ntiles(
+    df: DataFrame,
+    scores: Mapping[str, tuple[str, bool, bool]],
+    k: int,
+    tie: str,
+    partition_by: Sequence[str] = (),
+) -> DataFrame:
+    """Add one ``NTILE(k)`` column per entry of ``scores`` with a single distributed sort.
+
+    ``scores`` maps each new column to ``(metric, ascending, nulls_first)``:
+    the column is ``NTILE(k)`` over that metric in that direction, ties broken
+    by ``tie`` ascending, within ``partition_by`` groups. ``tie`` must identify
+    a row within its group.
+
+    Rather than one sort per score, each row is repeated once per score,
+    tagged, carrying only the metric that score sorts on (the other metrics
+    are null, so they are constant within a tag). One sort by (group, tag,
+    metrics, tie) gives every score's positions, and one aggregation on
+    (group, tie) folds the buckets back into the original row: every column
+    is non-null on at most one of a row's copies, so ``max`` restores it.
+    """
+    names = list(scores)
+    metrics = {m for m, _, _ in scores.values()}
+    keys = [*partition_by, tie]
+    payload = [c for c in df.columns if c not in metrics and c not in keys]
+    types = {f.name: f.dataType for f in df.schema.fields}
+
+    def copy(i: int, name: str) -> DataFrame:
+        own = scores[name][0]
+        cols = [F.lit(i).alias("_tag"), *[F.col(c) for c in keys]]
+        cols += [(F.col(c) if c == own else F.lit(None).cast(types[c])).alias(c) for c in sorted(metrics)]
+        cols += [(F.col(c) if i == 0 else F.lit(None).cast(types[c])).alias(c) for c in payload]
+        return df.select(*cols)
+
+    stacked = copy(0, names[0])
+    for i, name in enumerate(names[1:], start=1):
+        stacked = stacked.unionByName(copy(i, name))
+
+    def direction(metric: str, ascending: bool, nulls_first: bool) -> Column:
+        c = F.col(metric)
+        if ascending:
+            return c.asc_nulls_first() if nulls_first else c.asc_nulls_last()
+        return c.desc_nulls_first() if nulls_first else c.desc_nulls_last()
+
+    seen: dict[str, Column] = {}
+    for metric, ascending, nulls_first in scores.values():
+        seen.setdefault(metric, direction(metric, ascending, nulls_first))
+    if len(seen) != len(names):
+        raise ValueError("each score must sort on its own metric")
+    order = [seen[scores[n][0]] for n in names] + [F.col(tie).asc_nulls_first()]
+    ranked = with_positions(stacked, order, partition_by=[*partition_by, "_tag"])
+    bucket = ntile_of(_POS, _N, k)
+    folded = ranked.groupBy(*keys).agg(
+        *[F.max(c).alias(c) for c in sorted(metrics) + payload],
+        *[F.max(F.when(F.col("_tag") == i, bucket)).alias(name) for i, name in enumerate(names)],
+    )
+    return folded.select(*df.columns, *names)
+
+
 def exact_percentile(
     df: DataFrame, value: str, fraction: Fraction | float | str, tie_key: str
 ) -> DataFrame:

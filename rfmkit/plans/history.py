@@ -11,7 +11,6 @@ from pyspark.sql.types import DecimalType, LongType
 from rfmkit.functions.dates import day_diff, month_start
 from rfmkit.functions.money import line_amount, round_ratio
 from rfmkit.functions.rules import TACTICAL_DEFAULT, TACTICAL_RULES, rule_column
-from rfmkit.operators.ranking import with_ntile
 from rfmkit.plans import profile as prof
 from rfmkit.plans.segments import tactical_segments
 from rfmkit.plans.shoppers import clean_text
@@ -131,9 +130,7 @@ def rfm_scores_by_country(ledger: DataFrame) -> DataFrame:
     """Quartile scores within each customer's home market (no home market is one group)."""
     metrics = prof.rfm_metrics(ledger)
     with_home = metrics.join(home_countries(ledger), "customer_id", "left")
-    scored = with_home
-    for name, sort in prof.score_orders(prof.BEST_HIGH).items():
-        scored = with_ntile(scored, sort, 4, name, partition_by=["country_key"])
+    scored = prof.rfm_scores(with_home, prof.BEST_HIGH, 4, partition_by=("country_key",))
     return scored.select(
         "customer_id", F.upper(F.col("country_key")).alias("home_country"), "r_score", "f_score", "m_score"
     )
@@ -242,9 +239,7 @@ def monthly_segment_snapshots(ledger: DataFrame) -> DataFrame:
     metrics = metrics.join(F.broadcast(anchors), "snapshot_month").withColumn(
         "recency", day_diff("last_purchase_ts", "anchor_ts").cast("int")
     )
-    scored = metrics
-    for name, sort in prof.score_orders(prof.BEST_HIGH).items():
-        scored = with_ntile(scored, sort, 4, name, partition_by=["snapshot_month"])
+    scored = prof.rfm_scores(metrics, prof.BEST_HIGH, 4, partition_by=("snapshot_month",))
     segs = scored.withColumns(
         {
             "tactical_segment": rule_column(TACTICAL_RULES, TACTICAL_DEFAULT),

@@ -30,7 +30,7 @@ from pyspark.sql.types import (
 from rfmkit.functions.dates import day_diff
 from rfmkit.functions.money import line_amount, round_ratio
 from rfmkit.functions.rules import FREQUENCY_LABELS, MONETARY_LABELS, RECENCY_LABELS, label_column
-from rfmkit.operators.ranking import with_ntile
+from rfmkit.operators.ranking import with_ntiles
 
 #: Score direction where 4 marks the best customer on each axis.
 BEST_HIGH = "best_high"
@@ -148,34 +148,37 @@ def rfm_metrics(ledger: DataFrame, anchor: _dt.date | None = None) -> DataFrame:
     )
 
 
-def score_orders(order: str = BEST_HIGH) -> dict[str, list[Column]]:
-    """Sort order of each score; buckets are numbered from the start of the order."""
-    tie = F.col("customer_id").asc_nulls_first()
+def score_specs(order: str = BEST_HIGH) -> dict[str, tuple[str, bool, bool]]:
+    """Per score: the metric it sorts on, whether ascending, and whether nulls come first.
+
+    Buckets are numbered from the start of the order; ties are broken by
+    customer id ascending.
+    """
     if order == BEST_HIGH:
         return {
-            "r_score": [F.col("recency").desc_nulls_first(), tie],
-            "f_score": [F.col("frequency").asc_nulls_first(), tie],
-            "m_score": [F.col("monetary").asc_nulls_first(), tie],
+            "r_score": ("recency", False, True),
+            "f_score": ("frequency", True, True),
+            "m_score": ("monetary", True, True),
         }
     if order == AS_WRITTEN:
         return {
-            "r_score": [F.col("recency").asc_nulls_first(), tie],
-            "f_score": [F.col("frequency").desc_nulls_last(), tie],
-            "m_score": [F.col("monetary").desc_nulls_last(), tie],
+            "r_score": ("recency", True, True),
+            "f_score": ("frequency", False, False),
+            "m_score": ("monetary", False, False),
         }
     raise ValueError(f"unknown score order {order!r}")
 
 
-def rfm_scores(metrics: DataFrame, order: str = BEST_HIGH, buckets: int = 4) -> DataFrame:
+def rfm_scores(
+    metrics: DataFrame, order: str = BEST_HIGH, buckets: int = 4, partition_by: tuple[str, ...] = ()
+) -> DataFrame:
     """Add ``r_score``, ``f_score`` and ``m_score``: exact quartiles over all customers.
 
     Each score is an exact ``NTILE(4)`` over its own total order, ties broken by
-    customer id, computed with distributed positions.
+    customer id, computed from distributed positions; the three scores share
+    one sort. With ``partition_by`` the quartiles are within each group.
     """
-    scored = metrics
-    for name, sort in score_orders(order).items():
-        scored = with_ntile(scored, sort, buckets, name)
-    return scored
+    return with_ntiles(metrics, score_specs(order), buckets, "customer_id", partition_by)
 
 
 def with_score_labels(scored: DataFrame) -> DataFrame:

@@ -67,3 +67,27 @@ def test_exact_percentile_interpolates(spark):
     value = row["x_lo"] + (row["x_hi"] - row["x_lo"]) * row["frac_num"] / row["frac_den"]
     assert row["customers"] == 4
     assert value == Decimal("3.2825")
+
+
+@settings(max_examples=10, deadline=None)
+@given(
+    st.lists(
+        st.tuples(st.sampled_from(["a", "b", None]), st.one_of(st.none(), st.integers(-3, 3)), st.one_of(st.none(), st.integers(0, 4))),
+        min_size=1,
+        max_size=50,
+    ),
+    st.integers(1, 5),
+    st.integers(1, 6),
+)
+def test_shared_sort_matches_one_window_per_score(spark, rows, k, parts):
+    from rfmkit.operators.ranking import with_ntiles
+
+    df = spark.createDataFrame(
+        [(i, g, x, y, f"p{i}") for i, (g, x, y) in enumerate(rows)], "id long, g string, x long, y long, note string"
+    ).repartition(parts)
+    got = with_ntiles(df, {"bx": ("x", False, True), "by": ("y", True, False)}, k, "id", partition_by=("g",))
+    assert got.columns == df.columns + ["bx", "by"]
+    wx = Window.partitionBy("g").orderBy(F.col("x").desc_nulls_first(), F.col("id").asc())
+    wy = Window.partitionBy("g").orderBy(F.col("y").asc_nulls_last(), F.col("id").asc())
+    want = df.select("*", F.ntile(k).over(wx).alias("bx"), F.ntile(k).over(wy).alias("by"))
+    assert sorted(map(tuple, got.collect()), key=lambda r: r[0]) == sorted(map(tuple, want.collect()), key=lambda r: r[0])

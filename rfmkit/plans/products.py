@@ -68,23 +68,36 @@ def product_returns_rate(ledger: DataFrame, products: DataFrame) -> DataFrame:
 def description_variants(ledger: DataFrame, products: DataFrame) -> DataFrame:
     """How till descriptions drift from the catalogue per stock code.
 
-    Descriptions are normalised once per row in Arrow batches, then counted
-    per (code, text) with map-side combining; the top text per code is the
-    minimum of (-rows, text), so no per-code list is ever built.
+    Lines are first counted per distinct (code, raw text) with map-side
+    combining, so the Python normaliser runs once per distinct text of a code
+    rather than once per line. Those counts are then rolled up per (code,
+    normalised text) and per code; the top text per code is the minimum of
+    (-rows, text), so no per-code list is ever built.
     """
-    lines = ledger.where(F.col("stock_code").isNotNull()).select(
-        "stock_code", "description", normalise_description("description").alias("norm")
+    pairs = (
+        ledger.where(F.col("stock_code").isNotNull())
+        .groupBy("stock_code", "description")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    per_text = (
+        pairs.withColumn("norm", normalise_description("description"))
+        .groupBy("stock_code", "norm")
+        .agg(F.sum("rows").alias("rows"), F.count("description").alias("raw"))
     )
-    raw = lines.groupBy("stock_code").agg(F.count_distinct("description").alias("raw_variants"))
-    per_text = lines.where(F.col("norm").isNotNull()).groupBy("stock_code", "norm").agg(F.count(F.lit(1)).alias("rows"))
-    per_code = per_text.groupBy("stock_code").agg(
-        F.count(F.lit(1)).alias("normalised_variants"),
-        F.min(F.struct((-F.col("rows")).alias("neg_rows"), F.col("norm").alias("text"))).alias("_top"),
+    norm = F.col("norm")
+    out = (
+        per_text.groupBy("stock_code")
+        .agg(
+            F.sum("raw").cast(LongType()).alias("raw_variants"),
+            F.count(norm).alias("normalised_variants"),
+            F.min(F.when(norm.isNotNull(), F.struct((-F.col("rows")).alias("neg_rows"), norm.alias("text")))).alias("_top"),
+        )
+        .where(F.col("normalised_variants") > 0)
     )
     catalogue = sized_broadcast(
         products.select("stock_code", normalise_description("description").alias("_cat")), CATALOGUE_BROADCAST_LIMIT
     )
-    out = per_code.join(raw, "stock_code", "inner").join(catalogue, "stock_code", "left")
+    out = out.join(catalogue, "stock_code", "left")
     top = F.col("_top.text")
     return out.select(
         "stock_code",

@@ -25,6 +25,7 @@ from pyspark.sql.types import ArrayType, DecimalType, LongType, StructField, Str
 from rfmkit.functions.dates import DAYS_PER_YEAR_DEN, DAYS_PER_YEAR_NUM, day_diff
 from rfmkit.functions.money import line_amount, round_ratio
 from rfmkit.plans.profile import DEFAULT_GROSS_MARGIN, DEFAULT_LIFESPAN_YEARS, anchor_day, as_fraction, date_literal
+from rfmkit.session import checkpoint_dir
 
 DEFAULT_CHURN_RATE = Fraction(1, 4)
 #: Largest scenario table that is expanded onto every customer row.
@@ -186,9 +187,34 @@ def observed_lifespan_years(ledger: DataFrame, dormant_days: int = 90, fallback=
     return Fraction(row["span_days"] * DAYS_PER_YEAR_DEN, row["churned_customers"] * DAYS_PER_YEAR_NUM)
 
 
+def lifespan_from_factors(factors: DataFrame, dormant_days: int = 90, fallback=DEFAULT_LIFESPAN_YEARS) -> Fraction:
+    """The unrounded mean span of churned customers in years, from per-customer factors.
+
+    The anchor is the latest last line over all factor rows (the anonymous row
+    included), which equals the latest invoice time of the whole ledger.
+    """
+    anchor_ts = factors.agg(F.max("last_ts")).first()[0]
+    anchor = anchor_ts.date() if anchor_ts is not None else None
+    churned = factors.where(
+        F.col("customer_id").isNotNull() & (day_diff("last_ts", date_literal(anchor)) > dormant_days)
+    )
+    row = churned.agg(F.count(F.lit(1)).alias("n"), F.sum("span_days").cast(LongType()).alias("days")).first()
+    if not row["n"]:
+        return as_fraction(fallback)
+    return Fraction(row["days"] * DAYS_PER_YEAR_DEN, row["n"] * DAYS_PER_YEAR_NUM)
+
+
 def estimated_clv_observed_lifespan(ledger: DataFrame, dormant_days: int = 90) -> DataFrame:
-    """Estimated CLV with the lifespan measured from churned customers instead of three years."""
-    return estimated_clv(ledger, lifespan_years=observed_lifespan_years(ledger, dormant_days))
+    """Estimated CLV with the lifespan measured from churned customers instead of three years.
+
+    The ledger is aggregated per customer once and checkpointed; the anchor,
+    the churned customers' mean span and the CLV all come from those rows, so
+    the ledger is read once rather than three times.
+    """
+    checkpoint_dir(ledger.sparkSession)
+    factors = customer_factors(ledger).checkpoint(eager=True)
+    years = lifespan_from_factors(factors, dormant_days)
+    return _by_value(_estimated(factors, years), "estimated_clv")
 
 
 SCENARIO_STRUCT = StructType(

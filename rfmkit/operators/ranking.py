@@ -134,10 +134,13 @@ def with_ntiles(
     are null, so they are constant within a tag). One sort by (group, tag,
     metrics, tie) gives every score's positions, and one aggregation on
     (group, tie) folds the buckets back into the original row: every column
-    is non-null on at most one of a row's copies, so ``max`` restores it.
+    is non-null on at most one of a row's copies, so ``max`` restores it
+    (other columns must therefore be of orderable types).
     """
     names = list(scores)
     metrics = {m for m, _, _ in scores.values()}
+    if len(metrics) != len(names):
+        raise ValueError("each score must sort on its own metric")
     keys = [*partition_by, tie]
     payload = [c for c in df.columns if c not in metrics and c not in keys]
     types = {f.name: f.dataType for f in df.schema.fields}
@@ -159,12 +162,7 @@ def with_ntiles(
             return c.asc_nulls_first() if nulls_first else c.asc_nulls_last()
         return c.desc_nulls_first() if nulls_first else c.desc_nulls_last()
 
-    seen: dict[str, Column] = {}
-    for metric, ascending, nulls_first in scores.values():
-        seen.setdefault(metric, direction(metric, ascending, nulls_first))
-    if len(seen) != len(names):
-        raise ValueError("each score must sort on its own metric")
-    order = [seen[scores[n][0]] for n in names] + [F.col(tie).asc_nulls_first()]
+    order = [direction(*scores[n]) for n in names] + [F.col(tie).asc_nulls_first()]
     ranked = with_positions(stacked, order, partition_by=[*partition_by, "_tag"])
     bucket = ntile_of(_POS, _N, k)
     folded = ranked.groupBy(*keys).agg(

@@ -207,6 +207,11 @@ def rfm_code_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.share_distribution(_profile(spark, tables_dir), "rfm_score")
 
 
+def spend_quartiles_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact spend quartiles per tactical segment, for segment-specific offer thresholds."""
+    return reports.spend_quartiles_by_segment(_segments(spark, tables_dir))
+
+
 def revenue_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.revenue_concentration(_profile(spark, tables_dir))
 

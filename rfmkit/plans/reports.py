@@ -12,11 +12,11 @@ from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DecimalType, LongType
 
 from rfmkit.functions.money import int_div, line_amount, round_ratio
 from rfmkit.functions.rules import BUDGET_DEFAULT, BUDGET_RULES, PROMOTION_DEFAULT, PROMOTION_RULES, rule_column
-from rfmkit.operators.ranking import exact_percentile, with_ntile
+from rfmkit.operators.ranking import exact_percentile, with_ntile, with_positions
 
 CORE = ["customer_id", "recency", "frequency", "monetary"]
 
@@ -252,3 +252,40 @@ def revenue_concentration(profile: DataFrame, groups: int = 10) -> DataFrame:
         F.when(total != 0, round_ratio(F.col("revenue"), total, 6, 18)).alias("revenue_share"),
         F.when(total != 0, round_ratio(running, total, 6, 18)).alias("cumulative_share"),
     ).orderBy("decile")
+
+
+#: Spend percentiles reported per segment, as exact fractions.
+SPEND_QUARTILES = {"p25_monetary": Fraction(1, 4), "p50_monetary": Fraction(1, 2), "p75_monetary": Fraction(3, 4)}
+
+
+def spend_quartiles_by_segment(segments: DataFrame, key: str = "tactical_segment") -> DataFrame:
+    """Exact interpolated spend quartiles (25th, 50th, 75th percentile) per segment.
+
+    Positions come from one distributed sort by (segment, spend, customer id),
+    so a large segment spreads over many tasks. Each percentile is
+    interpolated between its two neighbouring order statistics, as
+    ``PERCENTILE_CONT`` does, and rounded once to four places; one aggregation
+    per segment picks the neighbours out of the ranked rows.
+    """
+    values = segments.select(key, "monetary", "customer_id").where(F.col("monetary").isNotNull())
+    ranked = with_positions(
+        values, [F.col("monetary").asc(), F.col("customer_id").asc()], [key], position_col="_rank", count_col="_size"
+    )
+    pos, size, value = F.col("_rank"), F.col("_size"), F.col("monetary")
+    picks = [F.max(size).cast(LongType()).alias("customers")]
+    for name, p in SPEND_QUARTILES.items():
+        scaled = (size - 1) * F.lit(p.numerator)
+        lo = int_div(scaled, F.lit(p.denominator))
+        rem = scaled % F.lit(p.denominator)
+        hi = lo + F.when(rem > 0, 1).otherwise(0)
+        picks += [
+            F.max(F.when(pos == lo, value)).alias(f"_{name}_lo"),
+            F.max(F.when(pos == hi, value)).alias(f"_{name}_hi"),
+            F.max(rem).alias(f"_{name}_rem"),
+        ]
+    grouped = ranked.groupBy(key).agg(*picks)
+    out = [key, "customers"]
+    for name, p in SPEND_QUARTILES.items():
+        lo, hi, rem = F.col(f"_{name}_lo"), F.col(f"_{name}_hi"), F.col(f"_{name}_rem")
+        out.append(round_ratio(lo * F.lit(p.denominator) + rem * (hi - lo), F.lit(p.denominator), 4, 38).alias(name))
+    return grouped.select(*out)

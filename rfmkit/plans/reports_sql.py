@@ -95,3 +95,34 @@ SELECT CAST(decile AS INTEGER) AS decile, CAST(customers AS BIGINT) AS customers
        CASE WHEN tot <> 0 THEN {ratio('revenue', 'tot', 6, 4, 4, 18)} END AS revenue_share,
        CASE WHEN tot <> 0 THEN {ratio('cum', 'tot', 6, 4, 4, 18)} END AS cumulative_share
 FROM c ORDER BY decile"""
+
+
+def _spend_quartile_picks() -> str:
+    parts = []
+    for name, num, den in (("p25", 1, 4), ("p50", 1, 2), ("p75", 3, 4)):
+        lo = f"((n - 1) * {num}) // {den}"
+        rem = f"((n - 1) * {num}) % {den}"
+        parts.append(
+            f"MAX(CASE WHEN pos = {lo} THEN monetary END) AS {name}_lo, "
+            f"MAX(CASE WHEN pos = {lo} + CASE WHEN {rem} > 0 THEN 1 ELSE 0 END THEN monetary END) AS {name}_hi, "
+            f"MAX({rem}) AS {name}_rem"
+        )
+    return ",\n  ".join(parts)
+
+
+SPEND_QUARTILES_BY_SEGMENT = _P + f"""
+, r AS (
+  SELECT tactical_segment, monetary,
+    ROW_NUMBER() OVER (PARTITION BY tactical_segment ORDER BY monetary, customer_id) - 1 AS pos,
+    COUNT(*) OVER (PARTITION BY tactical_segment) AS n
+  FROM segments WHERE monetary IS NOT NULL
+), g AS (
+  SELECT tactical_segment, MAX(n) AS customers,
+  {_spend_quartile_picks()}
+  FROM r GROUP BY tactical_segment
+)
+SELECT tactical_segment, CAST(customers AS BIGINT) AS customers,
+  {ratio('p25_lo * 4 + p25_rem * (p25_hi - p25_lo)', '4', 4, 4, 0, 38)} AS p25_monetary,
+  {ratio('p50_lo * 2 + p50_rem * (p50_hi - p50_lo)', '2', 4, 4, 0, 38)} AS p50_monetary,
+  {ratio('p75_lo * 4 + p75_rem * (p75_hi - p75_lo)', '4', 4, 4, 0, 38)} AS p75_monetary
+FROM g"""

@@ -34,6 +34,7 @@ CASES = {
     "segment_distribution": (jobs.segment_distribution, reports_sql.SEGMENT_DISTRIBUTION),
     "rfm_code_distribution": (jobs.rfm_code_distribution, reports_sql.RFM_CODE_DISTRIBUTION),
     "revenue_concentration": (jobs.revenue_concentration, reports_sql.REVENUE_CONCENTRATION),
+    "spend_quartiles_by_segment": (jobs.spend_quartiles_by_segment, reports_sql.SPEND_QUARTILES_BY_SEGMENT),
     "customer_activity": (jobs.customer_activity, lifetime_sql.CUSTOMER_ACTIVITY),
     "estimated_clv": (jobs.estimated_clv, lifetime_sql.ESTIMATED_CLV),
     "estimated_clv_margin": (jobs.estimated_clv_margin, lifetime_sql.ESTIMATED_CLV_MARGIN),

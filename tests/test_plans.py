@@ -16,6 +16,8 @@ CORE_JOBS = [
     "dormant_high_spenders",
     "basket_by_score",
     "revenue_concentration",
+    "spend_quartiles_by_segment",
+    "campaign_audience_by_track",
     "customer_activity",
     "estimated_clv",
     "predictive_net_clv",

@@ -24,6 +24,7 @@ import uuid
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -40,8 +41,8 @@ BLOCK_IDS = 1 << 20
 #: Every ``SELECT_STEP``-th set bit's position is kept, for select.
 SELECT_STEP = 256
 
-#: A task that remembers the ids of more distinct words than this starts afresh.
-REMEMBERED_WORDS = 400_000
+#: A Python worker that remembers the ids of more distinct words than this starts afresh.
+REMEMBERED_WORDS = 1_000_000
 
 BLOCK_SCHEMA = (
     "part int, block int, n_docs int, n_ids long, width int, ids binary, "
@@ -130,7 +131,7 @@ class WordEncoder:
         except KeyError:
             if len(self._known) > REMEMBERED_WORDS:
                 self._forget()
-            self._learn(set(words) - self._known.keys())
+            self._learn({w for w in words if w not in self._known})
             at = np.fromiter(map(self._known.__getitem__, words), np.int64, len(words))
         starts = np.frombuffer(self._starts, np.int64)
         first, n = starts[at], starts[at + 1] - starts[at]
@@ -138,6 +139,13 @@ class WordEncoder:
         return np.frombuffer(self._ids or array("I", [0]), np.uint32)[np.repeat(first - ends + n, n) + np.arange(ends[-1])]
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(tokenizer_json: str) -> WordEncoder:
+    """The encoder of this process, which later tasks find with the words it has learnt."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core
+    return WordEncoder(tokenizer_json)
+
+
 def _pack_blocks(tokenizer_json: str, end_id: int, width: int):
     """A function from sorted (part, doc_id, text) batches to block rows."""
 
@@ -155,7 +163,7 @@ def _pack_blocks(tokenizer_json: str, end_id: int, width: int):
         return pa.record_batch({k: pa.array([v], types.get(k, pa.int32())) for k, v in row.items()})
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = WordEncoder(tokenizer_json), np.array([end_id], np.uint32)
+        encoder, end = worker_encoder(tokenizer_json), np.array([end_id], np.uint32)
         docs, ids, held, number, part = [], [], 0, 0, 0
         for batch in batches:
             for own, doc, text in zip(batch["part"], batch["doc_id"], batch["text"]):

@@ -11,7 +11,7 @@ Block columns:
 
 - ``part``, ``block``: place of the block in the store's order,
 - ``ids``: the array, ``width`` bytes an id,
-- ``n_docs``, ``n_ids``,
+- ``n_docs``, ``n_ids``, and ``before``, the ids in earlier blocks of the part,
 - ``low``, ``high``, ``low_bits``: the Elias-Fano sequence of end offsets,
 - ``doc_ids``: the documents' ids, eight bytes each, with ``known`` telling
   null ids (0) from others (1).
@@ -23,12 +23,12 @@ import os
 import uuid
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -45,7 +45,7 @@ SELECT_STEP = 256
 REMEMBERED_WORDS = 1_000_000
 
 BLOCK_SCHEMA = (
-    "part int, block int, n_docs int, n_ids long, width int, ids binary, "
+    "part int, block int, n_docs int, n_ids long, before long, width int, ids binary, "
     "low binary, high binary, low_bits int, doc_ids binary, known binary"
 )
 
@@ -103,7 +103,7 @@ class EliasFano:
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that never joins text across blanks.
+    """Encodes texts with a lower-case tokenizer that joins text neither across blanks nor letters with signs.
 
     Each distinct blank-separated word goes through the tokenizer once; a text's
     ids are those of its words, joined.
@@ -111,18 +111,31 @@ class WordEncoder:
 
     def __init__(self, tokenizer_json: str):
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        self._signs = {s: array("I", self._tokenizer.encode(s, add_special_tokens=False).ids) for s in ("", ".", ",")}
         self._forget()
 
     def _forget(self) -> None:
         self._known: dict[str, int] = {}
         self._ids, self._starts = array("I"), array("q", [0])
 
+    def _remember(self, word: str, ids: Iterable[int]) -> None:
+        self._known[word] = len(self._known)
+        self._ids.extend(ids)
+        self._starts.append(len(self._ids))
+
     def _learn(self, words: set[str]) -> None:
-        new = list(words)
+        """Ids of new words: those of a known word in another case or with a sign behind it, or the tokenizer's."""
+        new = []
+        for word in words:
+            stem = word[:1].lower() + word[1:] if "A" <= word[:1] <= "Z" else word
+            sign = stem[-1:] if stem[-1:] in self._signs and stem[-2:-1].isalpha() else ""
+            known = self._known.get(stem[:-1] if sign else stem)
+            if known is None:
+                new.append(word)
+            else:
+                self._remember(word, self._ids[self._starts[known] : self._starts[known + 1]] + self._signs[sign])
         for word, encoding in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self._known[word] = len(self._known)
-            self._ids.extend(encoding.ids)
-            self._starts.append(len(self._ids))
+            self._remember(word, encoding.ids)
 
     def encode(self, text: str) -> np.ndarray:
         words = text.replace("\n", " ").split(" ")
@@ -149,22 +162,22 @@ def worker_encoder(tokenizer_json: str) -> WordEncoder:
 def _pack_blocks(tokenizer_json: str, end_id: int, width: int):
     """A function from sorted (part, doc_id, text) batches to block rows."""
 
-    def block(part: int, number: int, docs: list[int | None], ids: list[np.ndarray]) -> pa.RecordBatch:
+    def block(part: int, number: int, docs: list[int | None], ids: list[np.ndarray], before: int) -> pa.RecordBatch:
         ends = np.cumsum([len(x) for x in ids])
         low, high, low_bits = EliasFano.build(ends, int(ends[-1]))
         row = {
-            "part": part, "block": number, "n_docs": len(docs), "n_ids": int(ends[-1]), "width": width,
+            "part": part, "block": number, "n_docs": len(docs), "n_ids": int(ends[-1]), "before": before, "width": width,
             "ids": np.concatenate(ids).astype(f"<u{width}").tobytes(),
             "low": low, "high": high, "low_bits": low_bits,
             "doc_ids": np.array([d or 0 for d in docs], "<i8").tobytes(),
             "known": bytes(d is not None for d in docs),
         }
-        types = {"n_ids": pa.int64(), **dict.fromkeys(("ids", "low", "high", "doc_ids", "known"), pa.binary())}
+        types = {"n_ids": pa.int64(), "before": pa.int64(), **dict.fromkeys(("ids", "low", "high", "doc_ids", "known"), pa.binary())}
         return pa.record_batch({k: pa.array([v], types.get(k, pa.int32())) for k, v in row.items()})
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = worker_encoder(tokenizer_json), np.array([end_id], np.uint32)
-        docs, ids, held, number, part = [], [], 0, 0, 0
+        docs, ids, held, before, number, part = [], [], 0, 0, 0, 0
         for batch in batches:
             for own, doc, text in zip(batch["part"], batch["doc_id"], batch["text"]):
                 part = own.as_py()
@@ -172,10 +185,10 @@ def _pack_blocks(tokenizer_json: str, end_id: int, width: int):
                 ids.append(np.concatenate([encoder.encode(text.as_py()), end]))
                 held += len(ids[-1])
                 if held >= BLOCK_IDS:
-                    yield block(part, number, docs, ids)
-                    docs, ids, held, number = [], [], 0, number + 1
+                    yield block(part, number, docs, ids, before)
+                    docs, ids, held, before, number = [], [], 0, before + held, number + 1
         if docs:
-            yield block(part, number, docs, ids)
+            yield block(part, number, docs, ids, before)
 
     return pack
 
@@ -225,11 +238,8 @@ def read_store(spark: SparkSession, folder: str) -> DataFrame:
     for part, n in parts:
         starts[part] = before
         before += n
-    offset = F.create_map(*[F.lit(x) for pair in starts.items() for x in pair]) if starts else None
-    earlier = Window.partitionBy("part").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    inside = blocks.select("part", "block", F.coalesce(F.sum("n_ids").over(earlier), F.lit(0)).alias("inside"))
-    base = F.element_at(offset, F.col("part")) if starts else F.lit(0)
-    placed = blocks.join(inside, ["part", "block"]).withColumn("first", (base + F.col("inside")).cast("long"))
+    base = F.create_map(*[F.lit(x) for pair in starts.items() for x in pair])[F.col("part")] if starts else F.lit(0)
+    placed = blocks.withColumn("first", (base + F.col("before")).cast("long"))
     return placed.mapInArrow(_read_blocks, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 

@@ -24,3 +24,9 @@ def day_diff(start, end) -> Column:
 def month_start(ts) -> Column:
     """First day of the calendar month of a timestamp, as a date."""
     return F.trunc(F.to_date(as_col(ts)), "month")
+
+
+def hour_start(ts: str) -> Column:
+    """Start of the hour of a time without zone, whatever the session's zone."""
+    clock = F.make_interval(mins=F.minute(ts), secs=F.date_part(F.lit("SECOND"), F.col(ts)))
+    return F.col(ts) - clock

@@ -44,7 +44,9 @@ def round_ratio(numerator, denominator, scale: int, precision: int = 38) -> Colu
     sign = (F.signum(a) * F.signum(b)).cast("bigint")
     # Decimal literals keep integer inputs from overflowing 32 or 64 bits.
     magnitude = F.abs(a) * F.lit(Decimal(2 * 10**scale)) + F.abs(b)
-    quotient = int_div(magnitude, F.abs(b) * F.lit(Decimal(2)))
+    divisor = F.abs(b) * F.lit(Decimal(2))
+    # Without its remainder the dividend is a multiple, so decimal division is exact beyond 64 bits too.
+    quotient = ((magnitude - magnitude % divisor) / divisor).cast(DecimalType(38, 0))
     unscaled = (sign * quotient).cast(DecimalType(38, 0))
     return (unscaled * F.lit(Decimal(1).scaleb(-scale))).cast(DecimalType(precision, scale))
 

@@ -11,6 +11,7 @@ write them as tables of the session's catalog (see
 from __future__ import annotations
 
 import uuid
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -426,7 +427,7 @@ def _point_table(spark: SparkSession, name: str, path: str, schema) -> DataFrame
 
 
 def _ledger_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    folder, pattern = streams.source_of(tables_dir, "retail_lines")
+    folder, pattern = streams.source_of(spark, tables_dir, "retail_lines")
     return streams.read_stream(spark, folder, LEDGER_SCHEMA, pattern)
 
 
@@ -469,7 +470,7 @@ def stream_customer_running_totals(spark: SparkSession, tables_dir: str) -> Data
 
 
 def stream_shopper_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    folder, pattern = streams.source_of(tables_dir, "shopper_updates")
+    folder, pattern = streams.source_of(spark, tables_dir, "shopper_updates")
     feed = streams.read_stream(spark, folder, SHOPPER_UPDATES_SCHEMA, pattern)
     return streams.shopper_upsert(feed, "stream_shoppers", _stream_run(spark, "shoppers"))
 
@@ -487,8 +488,11 @@ def stream_profile_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def incremental_metrics_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge every arrival date of the ledger into a fresh per-customer metrics table."""
-    root = _stream_run(spark, "metrics-merge")
+    """Merge what has arrived since the last run into the per-customer metrics of this ledger.
+
+    The state's folder depends on the tables folder alone, so a second run finds nothing to do.
+    """
+    root = f"{stream_checkpoint_root(spark)}/metrics-merge-{zlib.crc32(tables_dir.encode()):08x}"
     return incremental.merge_daily_batches(load_ledger(spark, tables_dir), "customer_sales_metrics", root)
 
 

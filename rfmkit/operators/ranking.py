@@ -137,6 +137,8 @@ def with_ntiles(
     is non-null on at most one of a row's copies, so ``max`` restores it
     (other columns must therefore be of orderable types).
     """
+    checkpoint_dir(df.sparkSession)
+    df = df.checkpoint()  # read once, not once for each score
     names = list(scores)
     metrics = {m for m, _, _ in scores.values()}
     if len(metrics) != len(names):

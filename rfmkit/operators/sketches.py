@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from rfmkit.session import checkpoint_dir
+
 #: Accuracy of ``percentile_approx``: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -56,7 +58,8 @@ def heavy_hitters(df: DataFrame, key: str, weight: str, counters: int) -> DataFr
             yield pd.DataFrame({key: totals.index.astype(str), "estimate": totals.values.astype("int64")})
 
     partial = df.select(key, F.col(weight).cast(LongType()).alias(weight)).mapInPandas(summarise, schema)
-    merged = partial.groupBy(key).agg(F.sum("estimate").alias("estimate"))
+    checkpoint_dir(df.sparkSession)
+    merged = partial.groupBy(key).agg(F.sum("estimate").alias("estimate")).checkpoint()
     # The merged summary has at most counters rows per partition; reduce it to ``counters`` keys.
     top = merged.orderBy(F.col("estimate").desc(), F.col(key).asc()).limit(counters + 1).collect()
     if len(top) <= counters:

@@ -19,18 +19,22 @@ from rfmkit.plans import profile as prof
 QUARTILES = [0.25, 0.5, 0.75]
 #: Stand-in below every recency key, so undated customers rank lowest.
 _NO_RECENCY = -(2**31) + 1
-#: Size of the HyperLogLog sketches (2^12 registers, about 1.6% standard error).
-HLL_LG_K = 12
+#: Size of the HyperLogLog sketches (2^14 registers, about 0.8% standard error).
+HLL_LG_K = 14
 #: Counters of the best-seller summary: estimates are within total units / 2001.
 TOP_COUNTERS = 2000
 
 
 def _score(value: Column, cuts: list) -> Column:
-    """1 + number of cut points the value exceeds; equal values get equal scores."""
-    score = F.lit(1)
+    """1 + the cut points below the value + half of those equal to it, rounded down.
+
+    Equal values get equal scores, and a value that spans several quartiles gets a middle one.
+    """
+    above, equal = F.lit(0), F.lit(0)
     for cut in cuts:
-        score = score + F.when(value > F.lit(cut), 1).otherwise(0)
-    return score.cast("int")
+        above = above + F.when(value > F.lit(cut), 1).otherwise(0)
+        equal = equal + F.when(value == F.lit(cut), 1).otherwise(0)
+    return (1 + above + F.shiftright(equal, 1)).cast("int")
 
 
 def approx_rfm_scores(metrics: DataFrame) -> DataFrame:
@@ -69,13 +73,18 @@ def monthly_sketches(ledger: DataFrame) -> DataFrame:
     )
 
 
+def _estimate(sketch: str) -> Column:
+    """Estimate of a merged sketch: one that never was merged uses an estimator that depends on row order."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def approx_monthly_buyers(ledger: DataFrame) -> DataFrame:
     """Estimated distinct buyers and invoices per month of sale."""
     return monthly_sketches(ledger).select(
         "month",
         "lines",
-        F.hll_sketch_estimate("buyers_sketch").cast(LongType()).alias("buyers_estimate"),
-        F.hll_sketch_estimate("invoices_sketch").cast(LongType()).alias("invoices_estimate"),
+        _estimate("buyers_sketch").cast(LongType()).alias("buyers_estimate"),
+        _estimate("invoices_sketch").cast(LongType()).alias("invoices_estimate"),
     )
 
 

@@ -1,12 +1,12 @@
-"""Keep per-customer sales metrics current by merging each day's newly arrived lines.
+"""Keep per-customer sales metrics current by merging newly arrived lines.
 
-A batch is the set of lines that arrived on one calendar date
-(``ingested_at``). Merging adds the batch's per-customer totals to the stored
-ones; distinct invoices are counted against the set of (customer, invoice)
-pairs already merged, so an invoice spread over several days counts once.
-The merged dates are recorded with the metrics in one commit, so merging a
-date again is a no-op and a run that stopped part-way leaves the previous
-commit in place.
+A batch is the set of lines that arrived on one calendar date (``ingested_at``).
+The state keeps each date's line count and per-customer totals. A date whose
+count in the ledger differs from the merged one has received lines since, and its
+totals are replaced, so a date may arrive in any number of parts. Distinct invoices
+are the (customer, invoice) pairs seen so far, so an invoice spread over several
+days counts once. All parts are written in one commit: merging again changes
+nothing, and a run that stopped part-way leaves the previous commit in place.
 """
 
 from __future__ import annotations
@@ -30,66 +30,52 @@ METRICS_SCHEMA = StructType(
     ]
 )
 PAIRS_SCHEMA = StructType([StructField("customer_id", LongType()), StructField("invoice_no", StringType())])
-BATCHES_SCHEMA = StructType([StructField("batch_date", DateType())])
+BATCHES_SCHEMA = StructType([StructField("batch_date", DateType()), StructField("lines", LongType())])
+DAILY_SCHEMA = StructType([StructField("batch_date", DateType()), *(f for f in METRICS_SCHEMA if f.name != "frequency")])
 
 
 def metrics_state(spark: SparkSession, table: str, root: str) -> CommittedState:
-    return CommittedState(
-        spark, table, root, {"metrics": METRICS_SCHEMA, "pairs": PAIRS_SCHEMA, "batches": BATCHES_SCHEMA}, "metrics"
-    )
+    parts = {"metrics": METRICS_SCHEMA, "pairs": PAIRS_SCHEMA, "batches": BATCHES_SCHEMA, "daily": DAILY_SCHEMA}
+    return CommittedState(spark, table, root, parts, "metrics")
 
 
 def merge_daily_batches(ledger: DataFrame, table: str, root: str, max_batches: int | None = None) -> DataFrame:
-    """Merge every arrival date not merged yet (oldest first, at most ``max_batches``) into ``table``.
-
-    Several pending dates are merged in one commit; since the merge is a sum
-    of per-date contributions, that equals merging them one after another.
-    """
+    """Merge all arrival dates with new lines (oldest first, at most ``max_batches``) into ``table``."""
     spark = ledger.sparkSession
     state = metrics_state(spark, table, root)
     done = state.read("batches")
     sales = ledger.where(is_valid_sale()).withColumn("batch_date", F.to_date("ingested_at"))
-    pending_dates = sales.select("batch_date").distinct().join(done, "batch_date", "left_anti")
+    counts = sales.groupBy("batch_date").agg(F.count(F.lit(1)).alias("lines")).alias("c")
+    same = F.col("c.batch_date").eqNullSafe(F.col("d.batch_date")) & (F.col("c.lines") == F.col("d.lines"))
+    pending = counts.join(done.alias("d"), same, "left_anti")
     if max_batches is not None:
-        pending_dates = pending_dates.orderBy("batch_date").limit(max_batches)
-    pending_dates = pending_dates.checkpoint(eager=True)
-    if pending_dates.isEmpty():
-        if state.last_batch() < 0:
-            empty = {name: spark.createDataFrame([], schema) for name, schema in state.parts.items()}
-            state.commit(0, empty)
-        return spark.table(table)
-    # One row per calendar date, so the list of dates is small enough to broadcast.
-    batch = sales.join(F.broadcast(pending_dates), "batch_date", "left_semi")
-    old_pairs = state.read("pairs")
-    fresh = batch.where(F.col("invoice_no").isNotNull()).select("customer_id", "invoice_no").distinct()
-    new_pairs = fresh.join(old_pairs, ["customer_id", "invoice_no"], "left_anti").checkpoint(eager=True)
-    new_invoices = new_pairs.groupBy("customer_id").agg(F.count(F.lit(1)).alias("frequency"))
-    totals = (
-        batch.groupBy("customer_id")
-        .agg(
-            F.max("invoice_ts").alias("last_purchase_ts"),
-            F.sum(line_amount()).cast(DecimalType(38, 4)).alias("monetary"),
-            F.sum("quantity").cast(LongType()).alias("total_units"),
-            F.count(F.lit(1)).alias("lines"),
-        )
-        .join(new_invoices, "customer_id", "left")
-        .withColumn("frequency", F.coalesce("frequency", F.lit(0)).cast(LongType()))
-    )
-    old = state.read("metrics")
-    merged = (
-        old.unionByName(totals.select(old.columns))
-        .groupBy("customer_id")
-        .agg(
-            F.max("last_purchase_ts").alias("last_purchase_ts"),
-            F.sum("frequency").alias("frequency"),
-            F.sum("monetary").cast(DecimalType(38, 4)).alias("monetary"),
-            F.sum("total_units").alias("total_units"),
-            F.sum("lines").alias("lines"),
-        )
-        .select(old.columns)
+        pending = pending.orderBy("batch_date").limit(max_batches)
+    pending = pending.select("batch_date", "lines").checkpoint(eager=True)
+    if pending.isEmpty():
+        return state.publish()
+
+    def among(frame: DataFrame, how: str) -> DataFrame:
+        dates = pending.select(F.col("batch_date").alias("pending_date"))
+        return frame.join(dates, F.col("batch_date").eqNullSafe(F.col("pending_date")), how)
+
+    batch = among(sales, "left_semi")
+    fresh = batch.where(F.col("invoice_no").isNotNull()).select("customer_id", "invoice_no")
+    pairs = state.read("pairs").unionByName(fresh).distinct().checkpoint(eager=True)
+    totals = batch.groupBy("batch_date", "customer_id").agg(
+        F.max("invoice_ts").alias("last_purchase_ts"),
+        F.sum(line_amount()).cast(DecimalType(38, 4)).alias("monetary"),
+        F.sum("quantity").cast(LongType()).alias("total_units"),
+        F.count(F.lit(1)).alias("lines"),
     )
-    state.commit(
-        state.last_batch() + 1,
-        {"metrics": merged, "pairs": old_pairs.unionByName(new_pairs), "batches": done.unionByName(pending_dates)},
+    daily = among(state.read("daily"), "left_anti").unionByName(totals).checkpoint(eager=True)
+    metrics = daily.groupBy("customer_id").agg(
+        F.max("last_purchase_ts").alias("last_purchase_ts"),
+        F.sum("monetary").cast(DecimalType(38, 4)).alias("monetary"),
+        F.sum("total_units").alias("total_units"),
+        F.sum("lines").alias("lines"),
     )
+    invoices = pairs.groupBy("customer_id").agg(F.count(F.lit(1)).alias("frequency"))
+    metrics = metrics.join(invoices, "customer_id", "left").withColumn("frequency", F.coalesce("frequency", F.lit(0)))
+    batches = among(done, "left_anti").unionByName(pending)
+    state.commit(state.last_batch() + 1, {"metrics": metrics, "pairs": pairs, "batches": batches, "daily": daily})
     return spark.table(table)

@@ -7,6 +7,8 @@ silently loading nulls.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -54,9 +56,22 @@ def check_schema(found: StructType, declared: StructType, what: str) -> None:
         raise SchemaMismatch(f"{what}: " + "; ".join(problems))
 
 
+def check_files(files: DataFrame, declared: StructType, what: str) -> None:
+    """:func:`check_schema` for each file that ``files`` was read from; only footers are read."""
+    paths = files.inputFiles()
+    if len(paths) < 2:
+        return check_schema(files.schema, declared, what)
+
+    def check(path: str) -> None:
+        check_schema(files.sparkSession.read.parquet(path).schema, declared, path)
+
+    with ThreadPoolExecutor(16) as pool:
+        list(pool.map(check, paths))
+
+
 def read_declared(spark: SparkSession, path: str, schema: StructType, what: str) -> DataFrame:
     """Read Parquet at ``path`` with a declared schema, checking the files' footers first."""
-    check_schema(spark.read.parquet(path).schema, schema, what)
+    check_files(spark.read.parquet(path), schema, what)
     return spark.read.schema(schema).parquet(path).select([f.name for f in schema.fields])
 
 

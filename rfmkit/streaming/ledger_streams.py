@@ -17,8 +17,6 @@ batches counts once.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,12 +31,14 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from rfmkit.functions.dates import hour_start
 from rfmkit.functions.money import line_amount
 from rfmkit.plans import ledger as ledger_plans
 from rfmkit.plans import profile as prof
 from rfmkit.plans import shoppers
 from rfmkit.plans.segments import publish_segment_view
-from rfmkit.sources.ledger import LEDGER_COLUMNS, LEDGER_SCHEMA, check_schema
+from rfmkit.sources.files import exists, is_folder
+from rfmkit.sources.ledger import LEDGER_COLUMNS, LEDGER_SCHEMA, check_files
 from rfmkit.sources.tables import SHOPPER_UPDATES_SCHEMA
 from rfmkit.streaming.state import CommittedState
 
@@ -49,14 +49,14 @@ LATE_HOURS = 48
 # --- sources -----------------------------------------------------------------------
 
 
-def source_of(tables_dir: str, name: str) -> tuple[str, str | None]:
+def source_of(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str | None]:
     """Folder and file pattern to stream table ``name`` of a tables folder from.
 
     A table stored as a folder of files is streamed from that folder; a table
     stored as one file is streamed from the tables folder with a file filter.
     """
     path = f"{tables_dir.rstrip('/')}/{name}.parquet"
-    if os.path.isdir(path):
+    if is_folder(spark, path):
         return path, None
     return tables_dir, f"{name}.parquet"
 
@@ -72,7 +72,7 @@ def read_stream(
         stream = stream.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         stream = stream.option("maxFilesPerTrigger", max_files_per_trigger)
-    check_schema(batch.parquet(folder).schema, schema, folder)
+    check_files(batch.parquet(folder), schema, folder)
     return stream.parquet(folder).select([f.name for f in schema.fields])
 
 
@@ -88,7 +88,7 @@ def _await(*queries: StreamingQuery) -> None:
 
 
 def _read_sink(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    if not os.path.exists(path.replace("file:", "")):
+    if not exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 
@@ -184,7 +184,7 @@ def hourly_sales(
     def merge(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= state.last_batch():
             return
-        rows = batch.withColumn("hour_start", F.date_trunc("hour", "invoice_ts").cast(TimestampNTZType()))
+        rows = batch.withColumn("hour_start", hour_start("invoice_ts"))
         amount = line_amount()
         totals = rows.groupBy("hour_start").agg(
             F.count(F.lit(1)).alias("lines"),
@@ -201,6 +201,7 @@ def hourly_sales(
     q1 = _run(counted.writeStream.foreachBatch(merge), f"{checkpoint}/totals")
     q2 = _run(late.writeStream.format("parquet").option("path", late_path), f"{checkpoint}/late")
     _await(q1, q2)
+    state.publish()
     return state.read("totals"), _read_sink(spark, late_path, LEDGER_SCHEMA)
 
 
@@ -236,6 +237,7 @@ def daily_revenue_upsert(stream: DataFrame, table: str, checkpoint: str) -> Data
         state.commit(batch_id, {"totals": merged, "pairs": pairs})
 
     _await(_run(stream.writeStream.foreachBatch(merge), f"{checkpoint}/daily"))
+    state.publish()
     return state.read("totals")
 
 
@@ -289,6 +291,7 @@ def customer_running_totals(stream: DataFrame, table: str, checkpoint: str) -> D
         state.commit(batch_id, {"totals": merged, "pairs": pairs})
 
     _await(_run(stream.writeStream.foreachBatch(merge), f"{checkpoint}/totals"))
+    state.publish()
     return state.read("totals")
 
 
@@ -314,6 +317,7 @@ def shopper_upsert(stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
         state.commit(batch_id, {"latest": latest, "open": open_rows})
 
     _await(_run(stream.writeStream.foreachBatch(merge), f"{checkpoint}/shoppers"))
+    state.publish()
     return state.read("open")
 
 
@@ -365,6 +369,7 @@ def negative_balance_alerts(stream: DataFrame, table: str, checkpoint: str) -> D
         state.commit(batch_id, {"balances": balances, "alerts": alerts})
 
     _await(_run(stream.writeStream.foreachBatch(merge), f"{checkpoint}/alerts"))
+    state.publish()
     return state.read("alerts")
 
 
@@ -420,8 +425,7 @@ def profile_refresh(stream: DataFrame, table: str, view: str, checkpoint: str) -
         state.commit(batch_id, {"metrics": metrics, "pairs": pairs, "anchor": anchor_row, "profile": profile})
 
     _await(_run(stream.writeStream.foreachBatch(merge), f"{checkpoint}/profile"))
-    if not spark.catalog.tableExists(table):
-        state.commit(-1, {p: spark.createDataFrame([], s) for p, s in parts.items()})
+    state.publish()
     return publish_segment_view(spark, view, table)
 
 

@@ -25,3 +25,15 @@ def test_merging_in_steps_equals_rebuild_and_is_idempotent(spark, small_dir):
     _same(out, want)
     again = incremental.merge_daily_batches(ledger, "t_metrics", root)
     _same(again, want)
+
+
+def test_a_date_that_arrives_in_two_parts_is_complete(spark, small_dir):
+    ledger = load_ledger(spark, small_dir)
+    root = tempfile.mkdtemp(prefix="run-merge-")
+    first_half = ledger.where(F.xxhash64("invoice_no", "stock_code") % 2 == 0)
+    incremental.merge_daily_batches(first_half, "t_halves", root)
+    whole = incremental.merge_daily_batches(ledger, "t_halves", root)
+    assert whole.agg(F.sum("lines")).first()[0] == ledger.where(is_valid_sale()).count()
+    spark.sql("DROP TABLE t_halves")  # as in a new process, whose catalog is empty
+    again = incremental.merge_daily_batches(ledger, "t_halves", root)
+    assert again.agg(F.sum("lines")).first()[0] == ledger.where(is_valid_sale()).count()

@@ -41,3 +41,8 @@ def test_round_ratio_matches_exact_fraction(spark, pairs, scale):
 def test_null_propagates(spark):
     df = spark.range(1).select(F.lit(None).cast("decimal(18,4)").alias("a"), F.lit(3).alias("b"))
     assert df.select(round_ratio("a", "b", 2)).first()[0] is None
+
+
+def test_ratios_beyond_64_bits(spark):
+    row = spark.range(1).select(round_ratio(F.lit(20_000_000_000_000), F.lit(1), 6).alias("x")).first()
+    assert row.x == 20_000_000_000_000

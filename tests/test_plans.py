@@ -32,16 +32,17 @@ def _plan(df: DataFrame) -> str:
 
 
 @pytest.fixture()
-def recorded_plans(monkeypatch):
+def recorded_plans(spark, monkeypatch):
     """Plans of the final result and of every eager checkpoint taken while building it."""
     plans: list[str] = []
-    original = DataFrame.checkpoint
+    frame = type(spark.range(0))  # the session's own subclass has its own checkpoint()
+    original = frame.checkpoint
 
     def recording(self, eager=True):
         plans.append(_plan(self))
         return original(self, eager)
 
-    monkeypatch.setattr(DataFrame, "checkpoint", recording)
+    monkeypatch.setattr(frame, "checkpoint", recording)
     return plans
 
 
@@ -58,6 +59,12 @@ def test_no_single_partition_stage_or_python(spark, small_dir, recorded_plans, n
         assert "EvalPython" not in plan and "MapInPandas" not in plan, plan
 
 
+def test_scoring_reads_the_ledger_once_for_all_metrics(spark, small_dir, recorded_plans):
+    jobs.rfm_scores(spark, small_dir)
+    assert len(recorded_plans) >= 2
+    assert [plan.count("FileScan parquet") for plan in recorded_plans] == [1] + [0] * (len(recorded_plans) - 1)
+
+
 def test_sales_filter_and_columns_reach_the_scan(spark, small_dir):
     df = jobs.valid_sales(spark, small_dir)
     text = spark.sparkContext._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")

@@ -8,14 +8,14 @@ they share shingles. Bands of registers name candidate pairs, the registers'
 joint likelihood estimates a pair's similarity, and the sets decide.
 
 Documents with equal sets count as one throughout. In a bucket of candidates each
-set is compared with the bucket's first; only sets that are not plainly close to it
-are compared with the others, so a group of thousands of near copies needs one
-comparison each rather than all pairs.
+set is first compared with one of them, which links most groups of near copies with
+one comparison a member. Only sets that are still apart are then compared with the
+rest of their bucket, so no pair is left out that could join two components.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -34,12 +34,13 @@ REGISTERS = BANDS * BAND_REGISTERS
 #: Ratio of neighbouring grid points.
 BASE = 1.02
 
-#: Estimates below this are not confirmed; above the other a pair is plainly close.
-LEAST_ESTIMATE, PLAINLY_CLOSE = 0.65, 0.97
+#: A pair is confirmed on full sets if its estimate is at most so far below the threshold.
+ESTIMATE_MARGIN = 0.2
 
 REMEMBERED_WORDS = 1_000_000
 
-SKETCH_SCHEMA = "doc_id long, n_shingles long, digest binary, registers binary, shingles binary"
+SKETCH_SCHEMA = "doc_id long, text_hash long, n_shingles long, digest binary, registers binary"
+SET_SCHEMA = "digest binary, shingles binary"
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -61,36 +62,54 @@ def set_sketch(shingles: np.ndarray) -> np.ndarray:
     return np.floor(1 - np.log(earliest) / np.log(BASE)).astype("<i2")
 
 
-def _sketches(width: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[bytes, int] = {}
+def _shingler(width: int) -> Callable[[str | None], np.ndarray]:
+    """A function from a text to the ascending hashes of its distinct shingles."""
+    known: dict[bytes, int] = {}
+
+    def word_hashes(words: list[bytes]) -> np.ndarray:
+        try:
+            return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+        except KeyError:
+            if len(known) > REMEMBERED_WORDS:
+                known.clear()
+            known.update((w, xxhash.xxh3_64_intdigest(w)) for w in words if w not in known)
+            return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+
+    def shingles(text: str | None) -> np.ndarray:
+        words = (text or "").encode().lower().split()  # both for ASCII only
+        if not words:
+            return np.empty(0, np.uint64)
+        hashes, size = word_hashes(words), min(width, len(words))
+        joined = np.full(len(words) - size + 1, size, np.uint64)
+        for k in range(size):
+            joined = _mixed(joined * np.uint64(31) + hashes[k : k + len(joined)])
+        return np.unique(joined)
 
-        def word_hashes(words: list[bytes]) -> np.ndarray:
-            try:
-                return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
-            except KeyError:
-                if len(known) > REMEMBERED_WORDS:
-                    known.clear()
-                known.update((w, xxhash.xxh3_64_intdigest(w)) for w in words if w not in known)
-                return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+    return shingles
 
+
+def _sketches(width: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingles_of = _shingler(width)
         for batch in batches:
             rows = []
             for text in batch["text"]:
-                words = (text.as_py() or "").encode().lower().split()  # both for ASCII only
-                if not words:
-                    rows.append((0, None, None, None))
-                    continue
-                hashes, size = word_hashes(words), min(width, len(words))
-                joined = np.full(len(words) - size + 1, size, np.uint64)
-                for k in range(size):
-                    joined = _mixed(joined * np.uint64(31) + hashes[k : k + len(joined)])
-                shingles = np.unique(joined)
-                data = shingles.tobytes()
-                rows.append((len(shingles), xxhash.xxh3_128_digest(data), set_sketch(shingles).tobytes(), data))
-            columns = list(zip(*rows)) or [()] * 4
-            kinds = (pa.int64(), pa.binary(), pa.binary(), pa.binary())
-            yield pa.record_batch([batch["doc_id"], *map(pa.array, columns, kinds)], ["doc_id", "n_shingles", "digest", "registers", "shingles"])
+                shingles = shingles_of(text.as_py())
+                found = (xxhash.xxh3_128_digest(shingles.tobytes()), set_sketch(shingles).tobytes()) if len(shingles) else (None, None)
+                rows.append((len(shingles), *found))
+            columns = list(zip(*rows)) or [()] * 3
+            made = map(pa.array, columns, (pa.int64(), pa.binary(), pa.binary()))
+            yield pa.record_batch([batch["doc_id"], batch["text_hash"], *made], ["doc_id", "text_hash", "n_shingles", "digest", "registers"])
+
+    return run
+
+
+def _full_sets(width: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingles_of = _shingler(width)
+        for batch in batches:
+            sets = [shingles_of(text.as_py()).tobytes() for text in batch["text"]]
+            yield pa.record_batch([batch["digest"].cast(pa.binary()), pa.array(sets, pa.binary())], ["digest", "shingles"])
 
     return run
 
@@ -119,28 +138,8 @@ def estimate(a: pd.Series, b: pd.Series, n_a: pd.Series, n_b: pd.Series) -> pd.S
     return pd.Series(grid[likelihood.argmax(axis=0), 0])
 
 
-def _links(spark: SparkSession, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``(a, b)`` of set digests whose similarity is ``percent`` or more."""
-    width = 2 * BAND_REGISTERS
-    bands = F.transform(
-        F.sequence(F.lit(0), F.lit(BANDS - 1)),
-        lambda i: F.xxhash64(i, F.substring(F.col("registers"), i * width + 1, F.lit(width))),
-    )
-    placed = sets.select("digest", "n_shingles", "registers", F.explode(bands).alias("bucket"))
-    member = F.struct("digest", "n_shingles", "registers")
-    first = placed.groupBy("bucket").agg(F.min(member).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    near = estimate("first.registers", "registers", "first.n_shingles", "n_shingles")
-    compared = placed.join(first, "bucket").where(F.col("digest") != F.col("first.digest")).withColumn("near", near).checkpoint()
-    others = compared.select("bucket", member.alias("other"))
-    rest = compared.where(F.col("near") < PLAINLY_CLOSE).drop("first", "near").join(others, "bucket")
-    smaller = F.least("n_shingles", "other.n_shingles") * 100 >= F.greatest("n_shingles", "other.n_shingles") * percent
-    rest = rest.where((F.col("digest") != F.col("other.digest")) & smaller)
-    rest = rest.withColumn("near", estimate("other.registers", "registers", "other.n_shingles", "n_shingles"))
-    pairs = compared.select(F.col("first.digest").alias("a"), F.col("digest").alias("b"), "near").union(
-        rest.select("other.digest", "digest", "near")
-    )
-    likely = pairs.where(F.col("near") >= LEAST_ESTIMATE)
-    candidates = likely.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+def _confirmed(pairs: DataFrame, sketches: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """The distinct ``pairs`` (``a``, ``b``) of set digests whose similarity is ``percent`` or more."""
 
     @F.pandas_udf("boolean")
     def alike(x: pd.Series, y: pd.Series) -> pd.Series:
@@ -151,9 +150,39 @@ def _links(spark: SparkSession, sets: DataFrame, percent: int) -> DataFrame:
 
         return pd.Series(map(test, x, y), dtype=bool)
 
-    full = sets.select("digest", "shingles")
-    left = candidates.join(full.toDF("a", "x"), "a")
-    return left.join(full.toDF("b", "y"), "b").where(alike("x", "y")).select("a", "b")
+    sketched = pairs.distinct().join(sketches.toDF("a", "n_a", "r_a"), "a").join(sketches.toDF("b", "n_b", "r_b"), "b")
+    sized = sketched.where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
+    likely = sized.where(estimate("r_a", "r_b", "n_a", "n_b") >= percent / 100 - ESTIMATE_MARGIN).select("a", "b")
+    return likely.join(full.toDF("a", "x"), "a").join(full.toDF("b", "y"), "b").where(alike("x", "y")).select("a", "b")
+
+
+def _links(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of set digests that link all sets whose similarity is ``percent`` or more."""
+    size = 2 * BAND_REGISTERS
+    bands = F.transform(
+        F.sequence(F.lit(0), F.lit(BANDS - 1)),
+        lambda i: F.xxhash64(i, F.substring(F.col("registers"), i * size + 1, F.lit(size))),
+    )
+    placed = sets.select("digest", F.explode(bands).alias("bucket"))
+    first = placed.groupBy("bucket").agg(F.min("digest").alias("first"), F.max("digest").alias("last")).where("first < last")
+    shared = placed.join(first.select("bucket", "first"), "bucket").checkpoint()
+
+    wanted = sets.join(shared.select("digest").distinct(), "digest").select("digest", "source.*")
+    texts = docs.join(wanted.withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"}), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")))
+    full = texts.select("digest", "text").mapInArrow(_full_sets(width), SET_SCHEMA).dropDuplicates(["digest"]).checkpoint()
+    sketches = sets.select("digest", "n_shingles", "registers")
+
+    near_first = shared.where("digest <> first").select(F.col("first").alias("a"), F.col("digest").alias("b"))
+    links = _confirmed(near_first, sketches, full, percent).checkpoint()
+
+    nodes = shared.select(F.col("digest").alias("node"), F.col("digest").alias("label")).distinct()
+    group = connected(links, nodes).checkpoint()
+    grouped = shared.join(group.toDF("digest", "own"), "digest").join(group.toDF("first", "main"), "first").select("bucket", "digest", "own", "main")
+    apart = grouped.where("own <> main").checkpoint()
+    others = grouped.join(apart.select("bucket").distinct(), "bucket", "left_semi").select("bucket", F.col("digest").alias("other"), F.col("own").alias("theirs"))
+    rest = apart.join(others, "bucket").where((F.col("own") != F.col("theirs")) & ((F.col("theirs") == F.col("main")) | (F.col("digest") < F.col("other"))))
+    far = rest.select(F.least("digest", "other").alias("a"), F.greatest("digest", "other").alias("b"))
+    return links.union(_confirmed(far, sketches, full, percent))
 
 
 def connected(links: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -191,13 +220,14 @@ def near_duplicates(docs: DataFrame, width: int = 3, percent: int = 85) -> DataF
     an id share a component. Rows with a null id take the component of an equal
     text that has an id, else a null one, and are kept only in the latter case.
     """
-    spark = docs.sparkSession
-    checkpoint_dir(spark)
-    sketched = docs.select("doc_id", "text").mapInArrow(_sketches(width), SKETCH_SCHEMA).checkpoint()
+    checkpoint_dir(docs.sparkSession)
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    sketched = texts.mapInArrow(_sketches(width), SKETCH_SCHEMA).checkpoint()
     members = sketched.select("doc_id", "n_shingles", "digest")
-    sets = sketched.where("digest is not null").drop("doc_id").dropDuplicates(["digest"])
+    source = F.min(F.struct("doc_id", "text_hash")).alias("source")
+    sets = sketched.where("digest is not null").groupBy("digest").agg(F.min("n_shingles").alias("n_shingles"), F.min("registers").alias("registers"), source).checkpoint()
     nodes = members.where("digest is not null and doc_id is not null").groupBy(F.col("digest").alias("node")).agg(F.min("doc_id").alias("label"))
-    labels = connected(_links(spark, sets, percent), nodes).toDF("digest", "least")
+    labels = connected(_links(texts, sets, width, percent), nodes).toDF("digest", "least")
     component = F.coalesce("least", "doc_id")
     return members.join(labels, "digest", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")

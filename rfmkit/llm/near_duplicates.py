@@ -10,7 +10,8 @@ joint likelihood estimates a pair's similarity, and the sets decide.
 Documents with equal sets count as one throughout. In a bucket of candidates each
 set is first compared with one of them, which links most groups of near copies with
 one comparison a member. Only sets that are still apart are then compared with the
-rest of their bucket, so no pair is left out that could join two components.
+rest of their bucket, and of those pairs only the ones that can still be alike: two
+sets share at most what both share with the first one, and what neither has alone.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -41,6 +42,7 @@ REMEMBERED_WORDS = 1_000_000
 
 SKETCH_SCHEMA = "doc_id long, text_hash long, n_shingles long, digest binary, registers binary"
 SET_SCHEMA = "digest binary, shingles binary"
+SHINGLE_SCHEMA = "owner binary, shingle long"
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -114,6 +116,13 @@ def _full_sets(width: int):
     return run
 
 
+def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for digest, shingles in zip(batch["digest"], batch["shingles"]):
+            values = np.frombuffer(shingles.as_py(), np.int64)
+            yield pa.record_batch({"owner": pa.repeat(pa.scalar(digest.as_py(), pa.binary()), len(values)), "shingle": pa.array(values)})
+
+
 @F.pandas_udf(DoubleType())
 def estimate(a: pd.Series, b: pd.Series, n_a: pd.Series, n_b: pd.Series) -> pd.Series:
     """Jaccard similarity that makes two sketches' registers likeliest, given the set sizes.
@@ -138,22 +147,23 @@ def estimate(a: pd.Series, b: pd.Series, n_a: pd.Series, n_b: pd.Series) -> pd.S
     return pd.Series(grid[likelihood.argmax(axis=0), 0])
 
 
-def _confirmed(pairs: DataFrame, sketches: DataFrame, full: DataFrame, percent: int) -> DataFrame:
-    """The distinct ``pairs`` (``a``, ``b``) of set digests whose similarity is ``percent`` or more."""
-
-    @F.pandas_udf("boolean")
-    def alike(x: pd.Series, y: pd.Series) -> pd.Series:
-        def test(p: bytes, q: bytes) -> bool:
-            p, q = np.frombuffer(p, np.uint64), np.frombuffer(q, np.uint64)
-            common = len(np.intersect1d(p, q, assume_unique=True))
-            return 100 * common >= percent * (len(p) + len(q) - common)
+def _compared(pairs: DataFrame, sketches: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """Distinct ``pairs`` (``a``, ``b``) of set digests that look alike, with ``n_common`` and ``linked``."""
 
-        return pd.Series(map(test, x, y), dtype=bool)
+    @F.pandas_udf("long")
+    def common(x: pd.Series, y: pd.Series) -> pd.Series:
+        sets = zip(x, y)
+        return pd.Series([len(np.intersect1d(np.frombuffer(p, np.uint64), np.frombuffer(q, np.uint64), assume_unique=True)) for p, q in sets], dtype="int64")
 
-    sketched = pairs.distinct().join(sketches.toDF("a", "n_a", "r_a"), "a").join(sketches.toDF("b", "n_b", "r_b"), "b")
+    sketched = pairs.join(sketches.toDF("a", "n_a", "r_a"), "a").join(sketches.toDF("b", "n_b", "r_b"), "b")
     sized = sketched.where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-    likely = sized.where(estimate("r_a", "r_b", "n_a", "n_b") >= percent / 100 - ESTIMATE_MARGIN).select("a", "b")
-    return likely.join(full.toDF("a", "x"), "a").join(full.toDF("b", "y"), "b").where(alike("x", "y")).select("a", "b")
+    likely = sized.where(estimate("r_a", "r_b", "n_a", "n_b") >= percent / 100 - ESTIMATE_MARGIN).select("a", "b", "n_a", "n_b")
+    counted = likely.join(full.toDF("a", "x"), "a").join(full.toDF("b", "y"), "b").withColumn("n_common", common("x", "y"))
+    return counted.select("a", "b", "n_common", _alike(F.col("n_common"), F.col("n_a"), F.col("n_b"), percent).alias("linked"))
+
+
+def _alike(n_common: Column, n_a: Column, n_b: Column, percent: int) -> Column:
+    return n_common * 100 >= (n_a + n_b - n_common) * percent
 
 
 def _links(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
@@ -172,17 +182,40 @@ def _links(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFr
     full = texts.select("digest", "text").mapInArrow(_full_sets(width), SET_SCHEMA).dropDuplicates(["digest"]).checkpoint()
     sketches = sets.select("digest", "n_shingles", "registers")
 
-    near_first = shared.where("digest <> first").select(F.col("first").alias("a"), F.col("digest").alias("b"))
-    links = _confirmed(near_first, sketches, full, percent).checkpoint()
+    near_first = shared.where("digest <> first").select(F.col("first").alias("a"), F.col("digest").alias("b")).distinct()
+    stars = _compared(near_first, sketches, full, percent).checkpoint()
+    links = stars.where("linked").select("a", "b")
 
     nodes = shared.select(F.col("digest").alias("node"), F.col("digest").alias("label")).distinct()
     group = connected(links, nodes).checkpoint()
-    grouped = shared.join(group.toDF("digest", "own"), "digest").join(group.toDF("first", "main"), "first").select("bucket", "digest", "own", "main")
-    apart = grouped.where("own <> main").checkpoint()
-    others = grouped.join(apart.select("bucket").distinct(), "bucket", "left_semi").select("bucket", F.col("digest").alias("other"), F.col("own").alias("theirs"))
-    rest = apart.join(others, "bucket").where((F.col("own") != F.col("theirs")) & ((F.col("theirs") == F.col("main")) | (F.col("digest") < F.col("other"))))
-    far = rest.select(F.least("digest", "other").alias("a"), F.greatest("digest", "other").alias("b"))
-    return links.union(_confirmed(far, sketches, full, percent))
+    grouped = shared.join(group.toDF("digest", "own"), "digest").join(group.toDF("first", "main"), "first").checkpoint()
+    open_buckets = grouped.where("own <> main").select("bucket").distinct()
+
+    holders = full.mapInArrow(_shingle_rows, SHINGLE_SCHEMA).groupBy("shingle").agg(F.min("owner").alias("digest"), F.count(F.lit(1)).alias("n"))
+    alone = holders.where("n = 1").groupBy("digest").agg(F.count(F.lit(1)).alias("n_alone"))
+    details = sets.select("digest", F.col("n_shingles").alias("n"), bands.alias("buckets")).join(alone, "digest", "left")
+    with_first = stars.select(F.col("a").alias("first"), F.col("b").alias("digest"), "n_common")
+    member = grouped.join(open_buckets, "bucket", "left_semi").join(with_first, ["first", "digest"], "left").join(details, "digest")
+    # What a set has in common with any other: the part that the first one has, and the rest; null where not counted.
+    others = F.col("n") - F.coalesce("n_alone", F.lit(0))
+    inside = F.when(F.col("digest") == F.col("first"), F.col("n")).otherwise(F.col("n_common"))
+    outside = F.when(inside.isNotNull(), F.greatest(others - inside, F.lit(0)))
+    bounds = [others.alias("others"), inside.alias("inside"), outside.alias("outside")]
+    member = member.select("bucket", "digest", "own", "main", "n", "buckets", *bounds).checkpoint()
+
+    x, y = member.where("own <> main").alias("x"), member.alias("y")
+    inner, outer = (F.least(f"x.{part}", f"y.{part}") for part in ("inside", "outside"))  # least() passes over nulls
+    most = F.least("x.others", "y.others", inner + outer)
+    once = (F.col("y.own") == F.col("y.main")) | (F.col("x.digest") < F.col("y.digest"))
+    # A pair that shares several buckets is taken in the first of them.
+    same = F.filter(F.arrays_zip(F.col("x.buckets").alias("p"), F.col("y.buckets").alias("q")), lambda z: z["p"] == z["q"])
+    joined = x.join(
+        y,
+        (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.own") != F.col("y.own")) & once
+        & _alike(most, F.col("x.n"), F.col("y.n"), percent) & (F.get(same, F.lit(0))["p"] == F.col("x.bucket")),
+    )
+    rest = joined.select(F.least("x.digest", "y.digest").alias("a"), F.greatest("x.digest", "y.digest").alias("b")).distinct()
+    return links.union(_compared(rest, sketches, full, percent).where("linked").select("a", "b"))
 
 
 def connected(links: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -69,38 +70,45 @@ class ItemIndex:
         self.highest = np.maximum.reduceat(self.impacts, firsts, axis=1) if n else self.impacts
         self.least_needed = np.minimum.reduceat(self.needed, firsts) if n else self.needed
         self.step = int(lengths.max(initial=1))
+        self.shingles = [_shingles(words) for _, words, _ in self.items]
 
     def candidates(self, words: list[str]) -> Iterator[tuple[int, int, float]]:
         """``(item, first word, score)`` of the passages that reach an item's threshold."""
-        unknown = len(self.row_of)
-        rows = np.fromiter((self.row_of.get(w, unknown) for w in words), np.int64, len(words))
+        rows = np.fromiter(map(self.row_of.get, words, repeat(len(self.row_of))), np.int64, len(words))
         starts = np.arange(0, len(words), self.step)
-        steps = np.add.reduceat(self.highest[rows], starts, axis=0)
-        bounds = steps + np.pad(steps[1:], [(0, 1), (0, 0)])
-        for passage, block in zip(*np.nonzero(bounds >= self.least_needed)):
-            first = int(starts[passage])
+
+        def passage_sums(impacts: np.ndarray) -> np.ndarray:
+            sums = np.add.reduceat(impacts[rows], starts, axis=0)
+            sums[:-1] += sums[1:].copy()
+            return sums
+
+        reached = passage_sums(self.highest) >= self.least_needed
+        for block in np.flatnonzero(reached.any(axis=0)).tolist():
             own = slice(block * BLOCK_ITEMS, (block + 1) * BLOCK_ITEMS)
-            scores = self.impacts[rows[first : first + 2 * self.step], own].sum(axis=0)
-            for k in np.flatnonzero(scores >= self.needed[own]):
-                yield block * BLOCK_ITEMS + int(k), first, float(scores[k])
+            scores = passage_sums(self.impacts[:, own])
+            for passage, k in zip(*np.nonzero((scores >= self.needed[own]) & reached[:, block, None])):
+                yield block * BLOCK_ITEMS + int(k), int(starts[passage]), float(scores[passage, k])
 
     def hits(self, text: str) -> dict[int, tuple[float, float, float, float]]:
         """Confirmed items of a text: score, overlap, and the overlaps of question and answer."""
         found: dict[int, tuple[float, float, float, float]] = {}
         words = WORDS(text.lower())
+        passages: dict[tuple[int, int], set[tuple[str, ...]]] = {}
         for j, first, score in self.candidates(words) if words and self.items else ():
             item, own, original = self.items[j]
             # An item shorter than a shingle is looked for as it stands.
             width = min(SHINGLE_WORDS, len(own))
-            passage = words[first : first + 2 * self.step]
-            there = {tuple(passage[i : i + width]) for i in range(len(passage) - width + 1)}
+            if (first, width) not in passages:
+                passage = words[first : first + 2 * self.step]
+                passages[first, width] = set(zip(*(passage[i:] for i in range(width))))
+            there = passages[first, width]
+            overlap = len(self.shingles[j] & there) / len(self.shingles[j])
 
             def share(part: list[str]) -> float:
-                return len((s := _shingles(part)) & there) / len(s) if len(part) >= width else share(own)
+                return len((s := _shingles(part)) & there) / len(s) if len(part) >= width else overlap
 
-            question, _, answer = original.lower().strip().rpartition("\n" if "\n" in original.strip() else ". ")
-            overlap = share(own)
             if overlap >= LEAST_OVERLAP:
+                question, _, answer = original.lower().strip().rpartition("\n" if "\n" in original.strip() else ". ")
                 found[item] = max(found.get(item, (0.0,) * 4), (score, overlap, share(WORDS(question)), share(WORDS(answer))))
         return found
 

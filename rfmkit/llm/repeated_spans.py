@@ -167,6 +167,8 @@ def repeated_windows(merged: Iterator[tuple[bytes, int, Origin]]) -> Iterator[tu
         first: dict[bytes, Origin] = {}
         for _, string, origin in rows:
             known = first.get(string)
+            if origin == known:  # the same place of a document that came in several rows
+                continue
             if known is None or origin < known:
                 first[string], origin = origin, known
             if origin is not None:
@@ -199,8 +201,8 @@ def _runs(splitters: list[bytes]):
         rows.sort()
         kept, spans = [], []
         for string, same in groupby(rows, lambda r: r[0]):
-            kept.append(next(same))
-            spans += [(*o, o[2] + len(string) - 1) for _, o in same]  # repeats within the run
+            kept.append(earliest := next(same))
+            spans += [(*o, o[2] + len(string) - 1) for _, o in same if o != earliest[1]]  # repeats within the run
         runs = [
             (part, pack_run([s for s, _ in own], [o for _, o in own]))
             for part, same in groupby(kept, lambda r: bisect_right(splitters, r[0][:GRAM]))
@@ -269,7 +271,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ranges = bucket_count(docs)
     splitters = sorted({grams[i * len(grams) // ranges] for i in range(1, ranges)}) if grams else []
 
-    # Rows with id and text equal are one document, so repeats between them don't count.
+    # Rows with id and text equal have the same origins, and a place is no repeat of itself.
     runs = keyed.mapInArrow(_runs(splitters), RUN_SCHEMA).checkpoint()
     merged = runs.where("run is not null").select("range", "run").groupBy("range").applyInArrow(_merged, SPAN_SCHEMA)
     spans = runs.where("run is null").select("doc_id", "text_hash", "start", "end").union(merged)

@@ -61,3 +61,16 @@ def test_odd_rows(spark):
     assert len(got) == 4
     assert {r.doc_id: r.n_removed for r in got}[None] == 300
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+@pytest.mark.parametrize("run_bytes", [1, 1 << 20])
+def test_rows_equal_in_id_and_text_are_one_document(spark, run_bytes, monkeypatch):
+    monkeypatch.setattr(repeated_spans, "RUN_BYTES", run_bytes)
+    text = "".join(random.Random(1).choices("abcdefgh", k=300))
+    rows = [(3, text), (3, text), (3, text), (4, text), (4, text), (5, text[:150] * 2), (5, text[:150] * 2)]
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert sorted((r.doc_id, r.n_removed, bytes(r.kept).decode()) for r in got)[:5] == [(3, 0, text)] * 3 + [(4, 300, "")] * 2
+    alone = remove_repeats(spark.createDataFrame(rows[-1:], "doc_id long, text string")).first()
+    assert 0 < alone.n_removed < 300
+    twice = remove_repeats(spark.createDataFrame(rows[-2:], "doc_id long, text string")).collect()
+    assert [r.kept for r in twice] == [alone.kept] * 2

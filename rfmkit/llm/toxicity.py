@@ -6,8 +6,8 @@ they share, each weighted down for every letter that it skips, so "idxiot" and
 the Nyström features on which a linear support vector machine is trained.
 
 Labels belong to whole texts, so training first finds what makes toxic texts
-toxic: letter sequences that no clean text has and that together explain the most
-toxic ones. A text's score is that of its worst window, set against the worst
+toxic: letter sequences that are much more common in toxic texts than in clean ones
+and that together explain the most toxic ones. A text's score is that of its worst window, set against the worst
 windows of labelled texts.
 
 With gaps bounded, the kernel has finitely many features, and the trained machine
@@ -18,11 +18,15 @@ is compared with a landmark again.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable
+from functools import cache
 from itertools import combinations
+from math import log
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,12 +35,18 @@ from rfmkit.llm.corpus import read_table, text_or_empty
 #: Labelled texts of each class that training reads, chosen by a hash of their ids.
 SAMPLE_TEXTS = 2_000
 
-#: A letter sequence that only toxic texts have tells if at least this share of them has it.
-COMMON = 0.03
+#: Log-likelihood ratio between the classes from which a letter sequence tells, whatever the sample's size.
+EVIDENCE = 12.0
 
-#: Landmark windows, at most.
+#: A telling sequence is so many times as common in toxic texts as in clean ones, which may quote it.
+CONTRAST = 4
+
+#: Landmark windows, about; each telling sequence has one at least.
 LANDMARKS = 96
 
+#: Texts that share at least half of so many minimal word hashes are near copies.
+SIGNATURE = 24
+
 #: Letters of a subsequence; the letters that it may skip; its weight for each of them.
 LENGTH, MOST_SKIPPED, DECAY = 4, 2, 0.6
 
@@ -100,34 +110,59 @@ def word_scores(words: list[str], weights_of: Weights) -> np.ndarray:
     return np.maximum.reduceat(windows, starts)
 
 
+def without_near_copies(texts: list[set[str]]) -> list[set[str]]:
+    """The first text of each group of near copies, by minimal hashes of their words."""
+    seeds = np.random.default_rng(1).integers(1, 2**63, SIGNATURE, np.uint64) | np.uint64(1)
+    least = np.zeros((len(texts), SIGNATURE), np.uint64)
+    for i, words in enumerate(texts):
+        hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in words] or [0], np.uint64)
+        mixed = hashes[:, None] * seeds
+        least[i] = ((mixed ^ mixed >> np.uint64(32)) * seeds).min(axis=0)
+    first = np.ones(len(texts), bool)
+    for i in range(len(texts)):
+        if first[i]:
+            first[i + 1 :] &= (least[i + 1 :] == least[i]).sum(axis=1) < SIGNATURE / 2
+    return [words for words, kept in zip(texts, first) if kept]
+
+
 def telling_sequences(toxic: list[set[str]], clean: list[set[str]], length: int = 5) -> list[str]:
-    """Letter sequences that many toxic texts have and no clean one, the most frequent first.
+    """Letter sequences that set toxic texts apart from clean ones, the clearest first.
 
-    Each is counted without the words that those before it explain. Rare sequences
-    prove little: a group of near copies shares all of its rare words.
+    Each is counted without the words that those before it explain. Some clean texts
+    may have it too. Near copies count once, as they share all of their rare words.
     """
+    toxic, clean = without_near_copies(toxic), without_near_copies(clean)
 
+    @cache
     def sequences(word: str) -> set[str]:
         padded = f"\1{NOT_LETTERS.sub('', word)}\1"
         return {padded[i : i + length] for i in range(len(padded) - length + 1)}
 
-    harmless = {x for w in set().union(*clean) for x in sequences(w)}
+    quoted = Counter(x for words in clean for x in set().union(*map(sequences, words)))
     texts_of: dict[str, set[int]] = {}
     for i, words in enumerate(toxic):
         for word in words:
             texts_of.setdefault(word, set()).add(i)
     words_with: dict[str, set[str]] = {}
     for word in texts_of:
-        for x in sequences(word) - harmless:
+        for x in sequences(word):
             words_with.setdefault(x, set()).add(word)
 
-    least, chosen = max(4, COMMON * len(toxic)), []
-    while words_with and len(chosen) < LANDMARKS:
-        spread = {x: len(set().union(*(texts_of[w] for w in words))) for x, words in words_with.items()}
-        words_with = {x: words_with[x] for x, n in spread.items() if n >= least}
+    share = len(toxic) / (len(toxic) + len(clean))
+
+    def evidence(n: int, n_clean: int) -> float:
+        if n * len(clean) <= CONTRAST * n_clean * len(toxic):
+            return 0.0
+        both = n + n_clean
+        return n * log(n / both / share) + (n_clean * log(n_clean / both / (1 - share)) if n_clean else 0.0)
+
+    chosen = []
+    while words_with:
+        found = {x: evidence(len(set().union(*(texts_of[w] for w in words))), quoted[x]) for x, words in words_with.items()}
+        words_with = {x: words_with[x] for x, e in found.items() if e >= EVIDENCE}
         if not words_with:
             break
-        best = max(words_with, key=lambda x: (spread[x], x))
+        best = max(words_with, key=lambda x: (found[x], x))
         chosen.append(best)
         explained = words_with[best]
         words_with = {x: words - explained for x, words in words_with.items() if words - explained}
@@ -161,8 +196,10 @@ def train(texts: Iterable[tuple[str, int]]) -> tuple[Weights, float, float]:
     if not telling:
         return Weights(np.empty(0, np.uint64), np.empty(0)), 1.0, 1.0
     match = re.compile("|".join(map(re.escape, telling)))
-    bad = sorted({w for s in toxic for w in s if match.search(f"\1{NOT_LETTERS.sub('', w)}\1")})
-    good = sorted(set().union(*clean))
+    in_toxic, in_clean = (Counter(w for s in texts for w in s) for texts in (toxic, clean))
+    found = sorted(w for w in in_toxic if match.search(f"\1{NOT_LETTERS.sub('', w)}\1"))
+    bad = [w for w in found if in_toxic[w] * len(clean) > in_clean[w] * len(toxic)] or found
+    good = sorted(in_clean.keys() - set(bad)) or [""]
 
     def examples(words: list[str], first_only: bool) -> tuple[np.ndarray, np.ndarray]:
         codes, weights, starts = _windows(words)

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from rfmkit.llm.toxicity import score_texts, train
+from rfmkit.llm.toxicity import score_texts, train, word_scores, words_of
 
 
 @pytest.fixture(scope="module")
@@ -36,3 +36,20 @@ def test_held_out_accuracy_and_gapped_insults(spark, texts):
 def test_training_needs_both_classes(spark, texts):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     assert score_texts(docs, train(texts)).first().score < 0.5
+
+
+def test_learns_rare_insults_that_clean_texts_quote():
+    """Each made-up insult is in about 2.5% of the toxic texts and in one clean text or more."""
+    rng = random.Random(5)
+    parts = ["ka", "lo", "mi", "ren", "tu", "sel", "bo", "van", "qui", "dra"]
+    insults = ["".join(rng.choices("bcdfghjkpxyz", k=8)) for _ in range(40)]
+
+    def text(*insult):
+        words = ["".join(rng.choices(parts, k=rng.randint(1, 4))) for _ in range(rng.randint(8, 20))]
+        return " ".join([*words, *insult])
+
+    learnt = [(text(rng.choice(insults)), 1) for _ in range(2000)] + [(text(), 0) for _ in range(1920)] + [(text(w), 0) for w in insults * 2]
+    rng.shuffle(learnt)
+    weights, threshold, _ = train(learnt)
+    assert sum(word_scores([w], weights)[0] >= threshold for w in insults) >= 38
+    assert sum(word_scores(words_of(text()), weights).max() >= threshold for _ in range(200)) <= 4

@@ -148,7 +148,8 @@ def _keyed(docs: DataFrame) -> DataFrame:
 def keep_bitmaps(docs: DataFrame, least_length: int = LEAST_LENGTH, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
     """``doc_id``, ``text_hash`` and the bitmap ``keep`` of each document that loses lines."""
     checkpoint_dir(docs.sparkSession)
-    lines = _keyed(docs).mapInArrow(_long_lines(least_length), LINE_SCHEMA)
+    # Ranges are found from a sample, which reads the rows once more.
+    lines = _keyed(docs).mapInArrow(_long_lines(least_length), LINE_SCHEMA).checkpoint()
     order = [F.col("line"), F.col("doc_id").desc()]
     ranges = lines.repartitionByRange(*order).sortWithinPartitions(*order, "text_hash", "place")
     found = ranges.mapInArrow(_later_occurrences(least_documents), FOUND_SCHEMA).checkpoint()

@@ -33,7 +33,7 @@ MAP_BITS, PIECE_BITS = 1 << 27, 1 << 15
 COUNTED_WORDS = 300_000
 
 #: Keys that are made at a time.
-KEYS_AT_ONCE = 1 << 21
+KEYS_AT_ONCE = 1 << 18
 
 #: Each byte of a Latin-1 text as part of a word (A to Z in lower case) or as a blank.
 WORD_BYTES = bytes(

@@ -51,7 +51,7 @@ def _long_lines(least_length: int) -> Callable[[Iterator[pa.RecordBatch]], Itera
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hashes, rows, places = [], [], []
-            for row, text in enumerate(batch["text"]):
+            for row, text in enumerate(batch["text"].cast(pa.binary())):
                 for place, line in enumerate(text.as_py().split(b"\n")):
                     if len(line) >= least_length:
                         key = line_key(line)
@@ -140,8 +140,8 @@ def unpack_bitmap(packed: bytes | None, n_lines: int) -> np.ndarray:
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """``doc_id``, the text's bytes and its hash, which tells rows with one id apart."""
-    text = text_or_empty().cast("binary")
+    """``doc_id``, the text and its hash, which tells rows with one id apart."""
+    text = text_or_empty()
     return docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("text_hash"))
 
 
@@ -168,7 +168,7 @@ def keep_bitmaps(docs: DataFrame, least_length: int = LEAST_LENGTH, least_docume
 def _kept_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counts, dropped, texts = [], [], []
-        for text, keep in zip(batch["text"], batch["keep"]):
+        for text, keep in zip(batch["text"].cast(pa.binary()), batch["keep"]):
             lines = text.as_py().split(b"\n")
             stays = unpack_bitmap(keep.as_py(), len(lines))
             counts.append(len(lines))

@@ -19,18 +19,22 @@ from pyspark.sql import functions as F
 from rfmkit.plans import (
     approximate,
     audience,
+    customer_flow,
     history,
     incremental,
     lifetime,
+    merchandising,
     models,
     probabilistic,
     products,
     profile,
+    refunds,
     reports,
     segments,
     shoppers,
 )
 from rfmkit.plans import ledger as ledger_plans
+from rfmkit.streaming import balance_alerts
 from rfmkit.streaming import ledger_streams as streams
 from rfmkit.session import stream_checkpoint_root
 from rfmkit.sources.ledger import LEDGER_SCHEMA, load_ledger
@@ -141,11 +145,35 @@ def nightly_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     replaces its table whole, so a run that stopped part-way is repaired by
     the next one.
     """
+    _withdraw_outputs(spark)
+    return _publish_outputs(load_ledger(spark, tables_dir))
+
+
+def _withdraw_outputs(spark: SparkSession) -> None:
     drop_view(spark, SEGMENT_VIEW)
     drop_table(spark, MID_TIER_TABLE)
     drop_table(spark, PROFILE_TABLE)
-    mid_tier_split(spark, tables_dir).count()
-    return spark.table(SEGMENT_VIEW)
+
+
+def _publish_outputs(ledger: DataFrame) -> DataFrame:
+    """Write the profile table, the segment view over it and the mid-tier table of a ledger; returns the view."""
+    save_table(profile.rfm_profile(ledger), PROFILE_TABLE)
+    view = segments.publish_segment_view(ledger.sparkSession, SEGMENT_VIEW, PROFILE_TABLE)
+    save_table(segments.mid_tier(view), MID_TIER_TABLE)
+    return view
+
+
+def detach_closed_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove closed accounts' ids from the stored ledger and rebuild the customer tables from it.
+
+    The tables that still hold those accounts are withdrawn first and published last, so a
+    run that stops part-way leaves none of them behind, and the next run completes it.
+    """
+    _withdraw_outputs(spark)
+    kept = shoppers.detach_closed_accounts(load_ledger(spark, tables_dir), load_shopper_updates(spark, tables_dir))
+    stored = save_table(kept, LEDGER_TABLE)
+    _publish_outputs(stored)
+    return stored
 
 
 # --- reports -------------------------------------------------------------------
@@ -370,9 +398,38 @@ def basket_pair_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return products.basket_pair_affinity(load_ledger(spark, tables_dir))
 
 
+def cross_sell_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five products for each infrequent big spender and active low spender that they have not bought."""
+    ledger = load_ledger(spark, tables_dir)
+    customers = segments.tactical_segments(profile.rfm_profile(ledger))
+    return merchandising.cross_sell_suggestions(ledger, load_products(spark, tables_dir), customers)
+
+
+def heavy_buyer_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the most frequent buyers take of each product, how steadily, and when most."""
+    ledger = load_ledger(spark, tables_dir)
+    buyers = reports.heavy_buyers(profile.rfm_profile(ledger))
+    return merchandising.heavy_buyer_demand(ledger, load_products(spark, tables_dir), buyers)
+
+
+def refund_loophole_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers who returned more of a product than they had bought by then."""
+    return refunds.refund_loophole_audit(load_ledger(spark, tables_dir))
+
+
 # --- history ---------------------------------------------------------------------
 
 
+def customer_base_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly changes of the active customer base, with each group's revenue."""
+    return customer_flow.customer_base_bridge(load_ledger(spark, tables_dir))
+
+
+def second_order_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which products in a first purchase bring customers back within 90 days."""
+    return customer_flow.second_order_conversion(load_ledger(spark, tables_dir))
+
+
 def monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.monthly_revenue(load_ledger(spark, tables_dir))
 
@@ -481,6 +538,13 @@ def stream_negative_balance_alerts(spark: SparkSession, tables_dir: str) -> Data
     )
 
 
+def stream_negative_balance_alerts_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Negative-balance alerts that stay right when lines are delivered out of order."""
+    return balance_alerts.correct_alerts(
+        _ledger_stream(spark, tables_dir), "stream_corrected_alerts", _stream_run(spark, "corrected-alerts")
+    )
+
+
 def stream_profile_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streams.profile_refresh(
         _ledger_stream(spark, tables_dir), "stream_rfm_profile", "stream_customer_segments", _stream_run(spark, "profile")

@@ -153,8 +153,8 @@ def realised_margin(ledger: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def basket_pair_affinity(ledger: DataFrame, min_share: float = 0.001, min_count: int = 2) -> DataFrame:
-    """Pairs of products bought on the same invoice, with support, confidence and lift.
+def frequent_pairs(ledger: DataFrame, min_share: float = 0.001, min_count: int = 2) -> tuple[DataFrame, int]:
+    """Pairs of products often on one invoice, with the invoices of both, and the number of invoices.
 
     Counting runs in two passes (the a-priori principle): a pair can only reach
     the support threshold if both of its products do, so products below it are
@@ -190,8 +190,13 @@ def basket_pair_affinity(ledger: DataFrame, min_share: float = 0.001, min_count:
     )
     na = frequent.select(F.col("stock_code").alias("code_a"), F.col("n_item").alias("n_a"))
     nb = frequent.select(F.col("stock_code").alias("code_b"), F.col("n_item").alias("n_b"))
+    return pairs.join(na, "code_a").join(nb, "code_b"), n_baskets
+
+
+def basket_pair_affinity(ledger: DataFrame, min_share: float = 0.001, min_count: int = 2) -> DataFrame:
+    """Pairs of products bought on the same invoice, with support, confidence and lift."""
+    out, n_baskets = frequent_pairs(ledger, min_share, min_count)
     n = float(n_baskets) if n_baskets else float("nan")
-    out = pairs.join(na, "code_a").join(nb, "code_b")
     pi = F.col("pair_invoices").cast("double")
     return out.select(
         "code_a",

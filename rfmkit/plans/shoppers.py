@@ -73,3 +73,14 @@ def dimension_as_changes(dim: DataFrame) -> DataFrame:
         "marketing_opt_in",
         "is_deleted",
     )
+
+
+def detach_closed_accounts(ledger: DataFrame, updates: DataFrame) -> DataFrame:
+    """The ledger with the customer id removed from the lines of closed accounts; nothing else changes.
+
+    An account is closed if its latest change deletes it. Its sales stay as anonymous lines.
+    """
+    latest = updates.groupBy("customer_id").agg(F.max_by("is_deleted", "change_seq").alias("_closed"))
+    marked = ledger.join(latest.where("_closed"), "customer_id", "left")
+    owner = F.when(F.col("_closed").isNull(), F.col("customer_id")).alias("customer_id")
+    return marked.select(*[owner if c == "customer_id" else c for c in ledger.columns])

@@ -38,7 +38,7 @@ from rfmkit.plans import profile as prof
 from rfmkit.plans import shoppers
 from rfmkit.plans.segments import publish_segment_view
 from rfmkit.sources.files import exists, is_folder
-from rfmkit.sources.ledger import LEDGER_COLUMNS, LEDGER_SCHEMA, check_files
+from rfmkit.sources.ledger import LEDGER_COLUMNS, LEDGER_SCHEMA, absent_mark, check_files, checked, marked
 from rfmkit.sources.tables import SHOPPER_UPDATES_SCHEMA
 from rfmkit.streaming.state import CommittedState
 
@@ -64,16 +64,24 @@ def source_of(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str
 def read_stream(
     spark: SparkSession, folder: str, schema: StructType, pattern: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream Parquet files with a declared schema, after checking the files present carry it."""
+    """Stream Parquet files with a declared schema.
+
+    A file that lacks a column fails the stream, also one that arrives while it runs. (A type in which
+    every value is ordinary, such as boolean, can only be checked in the files present at start.)
+    """
     batch = spark.read
-    stream = spark.readStream.schema(schema)
     if pattern:
         batch = batch.option("pathGlobFilter", pattern)
+    check_files(batch.parquet(folder), lambda s: batch.schema(s).parquet(folder), schema, folder)
+    if all(absent_mark(f.dataType) for f in schema.fields):
+        stream, columns = spark.readStream.schema(marked(schema)), [checked(f) for f in schema.fields]
+    else:
+        stream, columns = spark.readStream.schema(schema), [f.name for f in schema.fields]
+    if pattern:
         stream = stream.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         stream = stream.option("maxFilesPerTrigger", max_files_per_trigger)
-    check_files(batch.parquet(folder), schema, folder)
-    return stream.parquet(folder).select([f.name for f in schema.fields])
+    return stream.parquet(folder).select(columns)
 
 
 def _run(writer, checkpoint: str) -> StreamingQuery:

@@ -20,9 +20,9 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterable
-from functools import cache
 from itertools import combinations
 from math import log
+from sys import intern
 
 import numpy as np
 import pandas as pd
@@ -54,6 +54,9 @@ LENGTH, MOST_SKIPPED, DECAY = 4, 2, 0.6
 WINDOW = 3
 
 #: Distinct words whose scores a Python worker remembers before it starts afresh.
+#: Words that are scored at a time in training, which bounds its memory.
+SCORED_AT_ONCE = 1_000
+
 REMEMBERED_WORDS = 1_000_000
 
 OFFSETS = [(0, *rest) for rest in combinations(range(1, LENGTH + MOST_SKIPPED), LENGTH - 1)]
@@ -133,12 +136,13 @@ def telling_sequences(toxic: list[set[str]], clean: list[set[str]], length: int
     """
     toxic, clean = without_near_copies(toxic), without_near_copies(clean)
 
-    @cache
     def sequences(word: str) -> set[str]:
         padded = f"\1{NOT_LETTERS.sub('', word)}\1"
-        return {padded[i : i + length] for i in range(len(padded) - length + 1)}
+        return {intern(padded[i : i + length]) for i in range(len(padded) - length + 1)}
 
-    quoted = Counter(x for words in clean for x in set().union(*map(sequences, words)))
+    # Only what occurs in toxic texts can tell, so the sequences of clean texts are counted for those alone.
+    wanted = set().union(*(sequences(w) for w in set().union(*toxic)))
+    quoted = Counter(x for words in clean for x in wanted.intersection(*[set().union(*map(sequences, words))]))
     texts_of: dict[str, set[int]] = {}
     for i, words in enumerate(toxic):
         for word in words:
@@ -189,7 +193,7 @@ def train(texts: Iterable[tuple[str, int]]) -> tuple[Weights, float, float]:
     and every text scores below a half.
     """
     labelled = dict(texts)
-    toxic, clean = ([set(words_of(t)) for t, y in labelled.items() if y == k] for k in (1, 0))
+    toxic, clean = ([set(map(intern, words_of(t))) for t, y in labelled.items() if y == k] for k in (1, 0))
     apart = clean[::3] if len(clean) > 30 else clean  # new words of unseen texts set the threshold
     clean = [s for i, s in enumerate(clean) if i % 3] if len(clean) > 30 else clean
     telling = telling_sequences(toxic, clean) if toxic and clean else []
@@ -237,7 +241,7 @@ def train(texts: Iterable[tuple[str, int]]) -> tuple[Weights, float, float]:
         x = np.concatenate([kernel(bad_codes, bad_weights), kernel(codes, weights)]) @ root
         w = _machine(x, np.repeat([1.0, -1.0], [len(bad_codes), len(codes)]))
         table = Weights(used, rows @ (root @ w[:-1]))
-        scores = np.concatenate([word_scores(good[i : i + 20_000], table) for i in range(0, len(good), 20_000)])
+        scores = np.concatenate([word_scores(good[i : i + SCORED_AT_ONCE], table) for i in range(0, len(good), SCORED_AT_ONCE)])
         hard = sorted({*hard, *(good[i] for i in np.argsort(-scores)[:1500])})
 
     def worst(texts: list[set[str]]) -> np.ndarray:

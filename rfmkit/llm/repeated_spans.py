@@ -18,17 +18,17 @@ from __future__ import annotations
 
 import hashlib
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rfmkit.llm.corpus import bucket_count, read_table, text_or_empty
-from rfmkit.session import checkpoint_dir
 
 WINDOW, GRAM = 100, 32
 
@@ -190,6 +190,17 @@ def repeated_windows(merged: Iterator[tuple[bytes, int, Origin]]) -> Iterator[tu
             yield from ((*o, o[2] + WINDOW) for w, o in own if earliest[w] != o)
 
 
+def joined_spans(spans: Iterable[tuple[int, int, int, int]]) -> list[tuple[int, int, int, int]]:
+    """The spans with those of one text that touch or overlap made one."""
+    joined: list[tuple[int, int, int, int]] = []
+    for doc, text_hash, start, end in sorted(spans):
+        if joined and joined[-1][:2] == (doc, text_hash) and start <= joined[-1][3]:
+            joined[-1] = (*joined[-1][:3], max(end, joined[-1][3]))
+        else:
+            joined.append((doc, text_hash, start, end))
+    return joined
+
+
 def _span_batch(spans: list[tuple[int, int, int, int]]) -> dict[str, pa.Array]:
     columns = list(zip(*spans)) or [()] * 4
     kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32())
@@ -203,14 +214,16 @@ def _runs(splitters: list[bytes]):
         for string, same in groupby(rows, lambda r: r[0]):
             kept.append(earliest := next(same))
             spans += [(*o, o[2] + len(string) - 1) for _, o in same if o != earliest[1]]  # repeats within the run
+        spans = joined_spans(spans)
         runs = [
             (part, pack_run([s for s, _ in own], [o for _, o in own]))
             for part, same in groupby(kept, lambda r: bisect_right(splitters, r[0][:GRAM]))
             for own in [list(same)]
         ]
         own = _span_batch(spans)
-        nothing = {"range": pa.nulls(len(spans), pa.int32()), "run": pa.nulls(len(spans), pa.binary())}
-        yield pa.record_batch(nothing | own)
+        # Spans found here travel with the runs, to any range, so that the runs need not be stored to be read twice.
+        dealt = pa.array([text_hash % (len(splitters) + 1) for _, text_hash, _, _ in spans], pa.int32())
+        yield pa.record_batch({"range": dealt, "run": pa.nulls(len(spans), pa.binary())} | own)
         empty = {k: pa.nulls(len(runs), v.type) for k, v in own.items()}
         yield pa.record_batch({"range": pa.array([r[0] for r in runs], pa.int32()), "run": pa.array([r[1] for r in runs], pa.binary())} | empty)
 
@@ -231,8 +244,10 @@ def _runs(splitters: list[bytes]):
 
 
 def _merged(group: pa.Table) -> pa.Table:
-    runs = [unpack_run(r.as_py()) for r in group["run"]]
-    return pa.table(_span_batch(list(repeated_windows(merge_runs(runs)))))
+    is_run = pc.is_valid(group["run"])
+    runs = [unpack_run(r.as_py()) for r in group["run"].filter(is_run)]
+    found = pa.table(_span_batch(joined_spans(repeated_windows(merge_runs(runs)))))
+    return pa.concat_tables([found, group.filter(pc.invert(is_run)).select(found.column_names).cast(found.schema)])
 
 
 def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -262,8 +277,6 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     last; rows that share an id follow each other by their texts' hashes, and rows
     equal in both count as one document.
     """
-    spark = docs.sparkSession
-    checkpoint_dir(spark)
     texts = docs.select("doc_id", text_or_empty().alias("text")).withColumn("text_hash", F.xxhash64("text"))
     keyed = texts.withColumn("doc_id", F.coalesce("doc_id", F.lit(NO_ID)))
     sample = keyed.select("text", "text_hash").orderBy("text_hash").limit(SPLITTER_TEXTS).select(F.substring("text", 1, 5_000).alias("text"))
@@ -272,9 +285,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     splitters = sorted({grams[i * len(grams) // ranges] for i in range(1, ranges)}) if grams else []
 
     # Rows with id and text equal have the same origins, and a place is no repeat of itself.
-    runs = keyed.mapInArrow(_runs(splitters), RUN_SCHEMA).checkpoint()
-    merged = runs.where("run is not null").select("range", "run").groupBy("range").applyInArrow(_merged, SPAN_SCHEMA)
-    spans = runs.where("run is null").select("doc_id", "text_hash", "start", "end").union(merged)
+    spans = keyed.mapInArrow(_runs(splitters), RUN_SCHEMA).groupBy("range").applyInArrow(_merged, SPAN_SCHEMA)
     by_document = spans.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
     joined = keyed.join(by_document, ["doc_id", "text_hash"], "left")
     ids = joined.select(F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "text", "spans")

@@ -556,7 +556,7 @@ def incremental_metrics_merge(spark: SparkSession, tables_dir: str) -> DataFrame
 
     The state's folder depends on the tables folder alone, so a second run finds nothing to do.
     """
-    root = f"{stream_checkpoint_root(spark)}/metrics-merge-{zlib.crc32(tables_dir.encode()):08x}"
+    root = f"{stream_checkpoint_root(spark)}/metrics-by-date-{zlib.crc32(tables_dir.encode()):08x}"
     return incremental.merge_daily_batches(load_ledger(spark, tables_dir), "customer_sales_metrics", root)
 
 

@@ -1,12 +1,13 @@
 """Keep per-customer sales metrics current by merging newly arrived lines.
 
 A batch is the set of lines that arrived on one calendar date (``ingested_at``).
-The state keeps each date's line count and per-customer totals. A date whose
-count in the ledger differs from the merged one has received lines since, and its
-totals are replaced, so a date may arrive in any number of parts. Distinct invoices
-are the (customer, invoice) pairs seen so far, so an invoice spread over several
-days counts once. All parts are written in one commit: merging again changes
-nothing, and a run that stopped part-way leaves the previous commit in place.
+The state keeps, for each date, its line count with a checksum of its lines, its totals
+per customer and its (customer, invoice) pairs. A date whose count or checksum in the ledger
+differs from the merged one has received, lost or corrected lines since, and what it
+contributed is replaced; a date that is gone is taken out. So the metrics equal a full
+rebuild, in whatever parts a date arrives. An invoice spread over several days counts
+once. All parts are written in one commit: merging again changes nothing, and a run
+that stopped part-way leaves the previous commit in place.
 """
 
 from __future__ import annotations
@@ -29,8 +30,12 @@ METRICS_SCHEMA = StructType(
         StructField("lines", LongType()),
     ]
 )
-PAIRS_SCHEMA = StructType([StructField("customer_id", LongType()), StructField("invoice_no", StringType())])
-BATCHES_SCHEMA = StructType([StructField("batch_date", DateType()), StructField("lines", LongType())])
+PAIRS_SCHEMA = StructType(
+    [StructField("batch_date", DateType()), StructField("customer_id", LongType()), StructField("invoice_no", StringType())]
+)
+BATCHES_SCHEMA = StructType(
+    [StructField("batch_date", DateType()), StructField("lines", LongType()), StructField("checksum", DecimalType(38, 0))]
+)
 DAILY_SCHEMA = StructType([StructField("batch_date", DateType()), *(f for f in METRICS_SCHEMA if f.name != "frequency")])
 
 
@@ -40,17 +45,19 @@ def metrics_state(spark: SparkSession, table: str, root: str) -> CommittedState:
 
 
 def merge_daily_batches(ledger: DataFrame, table: str, root: str, max_batches: int | None = None) -> DataFrame:
-    """Merge all arrival dates with new lines (oldest first, at most ``max_batches``) into ``table``."""
+    """Merge all arrival dates whose lines have changed (oldest first, at most ``max_batches``) into ``table``."""
     spark = ledger.sparkSession
     state = metrics_state(spark, table, root)
     done = state.read("batches")
     sales = ledger.where(is_valid_sale()).withColumn("batch_date", F.to_date("ingested_at"))
-    counts = sales.groupBy("batch_date").agg(F.count(F.lit(1)).alias("lines")).alias("c")
-    same = F.col("c.batch_date").eqNullSafe(F.col("d.batch_date")) & (F.col("c.lines") == F.col("d.lines"))
-    pending = counts.join(done.alias("d"), same, "left_anti")
+    content = F.xxhash64("customer_id", "invoice_no", "invoice_ts", "quantity", "unit_price").cast(DecimalType(38, 0))
+    counts = sales.groupBy("batch_date").agg(F.count(F.lit(1)).alias("lines"), F.sum(content).cast(DecimalType(38, 0)).alias("checksum"))
+    both = counts.alias("c").join(done.alias("d"), F.col("c.batch_date").eqNullSafe(F.col("d.batch_date")), "full")
+    same = F.col("c.lines").eqNullSafe(F.col("d.lines")) & F.col("c.checksum").eqNullSafe(F.col("d.checksum"))
+    pending = both.where(~same).select(F.coalesce("c.batch_date", "d.batch_date").alias("batch_date"), "c.lines", "c.checksum")
     if max_batches is not None:
         pending = pending.orderBy("batch_date").limit(max_batches)
-    pending = pending.select("batch_date", "lines").checkpoint(eager=True)
+    pending = pending.checkpoint(eager=True)
     if pending.isEmpty():
         return state.publish()
 
@@ -59,8 +66,8 @@ def merge_daily_batches(ledger: DataFrame, table: str, root: str, max_batches: i
         return frame.join(dates, F.col("batch_date").eqNullSafe(F.col("pending_date")), how)
 
     batch = among(sales, "left_semi")
-    fresh = batch.where(F.col("invoice_no").isNotNull()).select("customer_id", "invoice_no")
-    pairs = state.read("pairs").unionByName(fresh).distinct().checkpoint(eager=True)
+    fresh = batch.where(F.col("invoice_no").isNotNull()).select("batch_date", "customer_id", "invoice_no").distinct()
+    pairs = among(state.read("pairs"), "left_anti").unionByName(fresh).checkpoint(eager=True)
     totals = batch.groupBy("batch_date", "customer_id").agg(
         F.max("invoice_ts").alias("last_purchase_ts"),
         F.sum(line_amount()).cast(DecimalType(38, 4)).alias("monetary"),
@@ -74,8 +81,8 @@ def merge_daily_batches(ledger: DataFrame, table: str, root: str, max_batches: i
         F.sum("total_units").alias("total_units"),
         F.sum("lines").alias("lines"),
     )
-    invoices = pairs.groupBy("customer_id").agg(F.count(F.lit(1)).alias("frequency"))
+    invoices = pairs.groupBy("customer_id").agg(F.count_distinct("invoice_no").alias("frequency"))
     metrics = metrics.join(invoices, "customer_id", "left").withColumn("frequency", F.coalesce("frequency", F.lit(0)))
-    batches = among(done, "left_anti").unionByName(pending)
+    batches = among(done, "left_anti").unionByName(pending.where("lines is not null"))
     state.commit(state.last_batch() + 1, {"metrics": metrics, "pairs": pairs, "batches": batches, "daily": daily})
     return spark.table(table)

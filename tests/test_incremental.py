@@ -37,3 +37,15 @@ def test_a_date_that_arrives_in_two_parts_is_complete(spark, small_dir):
     spark.sql("DROP TABLE t_halves")  # as in a new process, whose catalog is empty
     again = incremental.merge_daily_batches(ledger, "t_halves", root)
     assert again.agg(F.sum("lines")).first()[0] == ledger.where(is_valid_sale()).count()
+
+
+def test_corrected_and_removed_lines_are_taken_over(spark, small_dir):
+    ledger = load_ledger(spark, small_dir)
+    root = tempfile.mkdtemp(prefix="run-merge-")
+    incremental.merge_daily_batches(ledger, "t_corrected", root)
+    first_date = ledger.where(is_valid_sale()).agg(F.min(F.to_date("ingested_at"))).first()[0]
+    changed = ledger.where(F.to_date("ingested_at") > first_date).withColumn("unit_price", (F.col("unit_price") * 2).cast("decimal(18,4)"))
+    merged = incremental.merge_daily_batches(changed, "t_corrected", root)
+    _same(merged, incremental.merge_daily_batches(changed, "t_rebuilt", tempfile.mkdtemp(prefix="run-merge-")))
+    revenue = F.sum(F.col("quantity") * F.col("unit_price"))
+    assert merged.agg(F.sum("monetary")).first()[0] == changed.where(is_valid_sale()).agg(revenue).first()[0]

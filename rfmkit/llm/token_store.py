@@ -44,6 +44,9 @@ SELECT_STEP = 256
 #: A Python worker that remembers the ids of more distinct words than this starts afresh.
 REMEMBERED_WORDS = 1_000_000
 
+#: Letters that stay single letters when normalised, so that a sign behind them is a piece of its own.
+PLAIN_LETTERS = frozenset(filter(str.isalpha, map(chr, range(256))))
+
 BLOCK_SCHEMA = (
     "part int, block int, n_docs int, n_ids long, before long, width int, ids binary, "
     "low binary, high binary, low_bits int, doc_ids binary, known binary"
@@ -128,7 +131,7 @@ class WordEncoder:
         new = []
         for word in words:
             stem = word[:1].lower() + word[1:] if "A" <= word[:1] <= "Z" else word
-            sign = stem[-1:] if stem[-1:] in self._signs and stem[-2:-1].isalpha() else ""
+            sign = stem[-1:] if stem[-1:] in self._signs and stem[-2:-1] in PLAIN_LETTERS else ""
             known = self._known.get(stem[:-1] if sign else stem)
             if known is None:
                 new.append(word)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rfmkit.llm.token_store import EliasFano, read_store, write_store
+from rfmkit.llm.token_store import EliasFano, WordEncoder, read_store, write_store
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 
@@ -53,6 +53,15 @@ def test_store_holds_the_ids_of_whole_texts(spark, scratch_dir):
     assert [r.doc_id for r in got] == sorted((r[0] for r in rows), key=lambda d: (d is not None, d))
 
 
+def test_ids_do_not_depend_on_the_words_seen_before():
+    with open(TOKENIZER, encoding="utf-8") as file:
+        source = file.read()
+    own, encoder = Tokenizer.from_str(source), WordEncoder(source)
+    stems = ["'\u0130", "'\u0958", "\u01f0", "a\u0301", "word", "\u00e9t\u00e9", "don't", "'s", "\u00df", "\u00aa", "x1", "(a"]
+    for word in [form for s in stems for form in (s, s + ",", s + ".", s.capitalize() + ",", s.upper())]:
+        assert encoder.encode(word).tolist() == own.encode(word, add_special_tokens=False).ids, ascii(word)
+
+
 def test_store_of_an_empty_table(spark, scratch_dir):
     with open(TOKENIZER, encoding="utf-8") as file:
         source = file.read()

@@ -24,7 +24,11 @@ PATTERNS = (
 )
 
 #: Strings that are secrets only if their owner frequency says so: letters in both cases and digits.
-MIXED = ("mixed", r"\b(?=[A-Za-z_-]*[0-9])(?=[A-Z0-9_-]*[a-z])(?=[a-z0-9_-]*[A-Z])[A-Za-z0-9_-]{24,}", 0, 24)
+#: A match starts where a run of such characters does, so that each run is read once; hyphens before the string are not part of it.
+MIXED = ("mixed", r"(?<![A-Za-z0-9_-])-*+((?=[A-Za-z_-]*[0-9])(?=[A-Z0-9_-]*[a-z])(?=[a-z0-9_-]*[A-Z])[A-Za-z0-9_-]{24,})", 1, 24)
+
+#: Matches whose positions are summed up in one go; longer lists are put together from such pieces.
+PIECE = 128
 
 #: A value that more owners have is a copied example.
 MOST_OWNERS = 2
@@ -49,12 +53,23 @@ def _spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Col
     def step(done: Column, part: Column) -> Column:
         start = done["at"] + part["gap"]
         end = start + F.coalesce(F.length(part["found"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), part["value"].alias("value"))
+        own_start = end - F.length(part["value"]) if kind == MIXED[0] else start
+        span = F.struct(own_start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), part["value"].alias("value"))
         kept = F.length(part["value"]) >= least
         return F.struct(end.alias("at"), F.when(kept, F.array_append(done["spans"], span)).otherwise(done["spans"]).alias("spans"))
 
+    def spans_of(matches: Column) -> Column:
+        def piece(done: Column, first: Column) -> Column:
+            own = F.aggregate(F.slice(matches, first, PIECE), F.struct(done["at"].alias("at"), nothing.alias("spans")), step)
+            return F.struct(own["at"].alias("at"), F.array_append(done["pieces"], own["spans"]).alias("pieces"))
+
+        firsts = F.sequence(F.lit(1), F.size(matches), F.lit(PIECE))
+        return F.aggregate(firsts, F.struct(F.lit(0).alias("at"), pieces.alias("pieces")), piece, lambda done: F.flatten(done["pieces"]))
+
     named = parts.cast("array<struct<found:string,value:string,gap:int>>")
-    all_spans = F.aggregate(named, F.struct(F.lit(0).alias("at"), nothing.alias("spans")), step, lambda done: done["spans"])
+    pieces = F.array().cast("array<array<struct<start:int,kind:string,end:int,value:string>>>")
+    # As the only element of an array, the matches are found once and not anew for each piece.
+    all_spans = F.transform(F.array(named), spans_of)[0]
     return F.when(F.size(found) > 0, all_spans).otherwise(nothing)
 
 

@@ -1,6 +1,7 @@
 """Secret scan against a plain loop; ownership decides what looks live. All credentials here are made up."""
 
 import re
+import time
 
 import pytest
 
@@ -49,5 +50,16 @@ def test_masks_live_secrets_only(docs):
     assert "ZZZ-yyy.123" not in masked[0] and "hunter22" in masked[10]
 
 
+def test_long_texts_take_time_in_proportion(spark):
+    many = " ".join(f"token={i:08d}" for i in range(20_000))
+    rows = [(1, "a-" * 100_000, "x"), (2, many, "y"), (3, f"--{MIXED_KEY} _{MIXED_KEY}", "z")]
+    started = time.monotonic()
+    got = {r.doc_id: r for r in find_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert time.monotonic() - started < 30
+    assert not got[1].base and not got[1].judged
+    assert [f"{s.kind}:{s.start}:{s.end}" for s in got[2].base] == plain_spans(many)
+    assert [(s.start, s.end) for s in got[3].judged] == [(2, 2 + len(MIXED_KEY)), (3 + len(MIXED_KEY), 4 + 2 * len(MIXED_KEY))]
+
+
 def test_empty_table(spark, docs):
     assert find_secrets(docs.limit(0)).count() == mask_secrets(docs.limit(0)).count() == 0

@@ -7,8 +7,8 @@ the Nyström features on which a linear support vector machine is trained.
 
 Labels belong to whole texts, so training first finds what makes toxic texts
 toxic: letter sequences that are much more common in toxic texts than in clean ones
-and that together explain the most toxic ones. A text's score is that of its worst window, set against the worst
-windows of labelled texts.
+and that together explain the most toxic ones. A text's score is that of its worst word, and half of the next
+worst word's, set against those of labelled texts.
 
 With gaps bounded, the kernel has finitely many features, and the trained machine
 folds into one table of weights by subsequence. Scoring looks weights up; no text
@@ -20,6 +20,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterable
+from heapq import nlargest
 from itertools import combinations
 from math import log
 from sys import intern
@@ -35,8 +36,9 @@ from rfmkit.llm.corpus import read_table, text_or_empty
 #: Labelled texts of each class that training reads, chosen by a hash of their ids.
 SAMPLE_TEXTS = 2_000
 
-#: Log-likelihood ratio between the classes from which a letter sequence tells, whatever the sample's size.
-EVIDENCE = 12.0
+#: Chance that any letter sequence at all counts as telling by accident. The more sequences
+#: the toxic texts have, the more evidence each of them needs.
+ACCIDENT = 0.05
 
 #: A telling sequence is so many times as common in toxic texts as in clean ones, which may quote it.
 CONTRAST = 4
@@ -53,10 +55,10 @@ LENGTH, MOST_SKIPPED, DECAY = 4, 2, 0.6
 #: A window holds the subsequences that start at this many neighbouring letters.
 WINDOW = 3
 
-#: Distinct words whose scores a Python worker remembers before it starts afresh.
 #: Words that are scored at a time in training, which bounds its memory.
 SCORED_AT_ONCE = 1_000
 
+#: Distinct words whose scores a Python worker remembers before it starts afresh.
 REMEMBERED_WORDS = 1_000_000
 
 OFFSETS = [(0, *rest) for rest in combinations(range(1, LENGTH + MOST_SKIPPED), LENGTH - 1)]
@@ -91,7 +93,7 @@ def _windows(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _slide(values: np.ndarray) -> np.ndarray:
     """Sums over ``WINDOW`` neighbouring rows."""
-    return sum(np.pad(values[k:], [(0, k)] + [(0, 0)] * (values.ndim - 1)) for k in range(WINDOW))
+    return sum(np.pad(values[k:], [(0, min(k, len(values)))] + [(0, 0)] * (values.ndim - 1)) for k in range(WINDOW))
 
 
 class Weights:
@@ -113,6 +115,11 @@ def word_scores(words: list[str], weights_of: Weights) -> np.ndarray:
     return np.maximum.reduceat(windows, starts)
 
 
+def text_score(scores: Iterable[float]) -> float:
+    """From the scores of a text's distinct words: the worst one, and half of the next as it bears it out."""
+    return float(np.dot(nlargest(2, [0.0, 0.0, *scores]), (1, 0.5)))
+
+
 def without_near_copies(texts: list[set[str]]) -> list[set[str]]:
     """The first text of each group of near copies, by minimal hashes of their words."""
     seeds = np.random.default_rng(1).integers(1, 2**63, SIGNATURE, np.uint64) | np.uint64(1)
@@ -128,13 +135,15 @@ def without_near_copies(texts: list[set[str]]) -> list[set[str]]:
     return [words for words, kept in zip(texts, first) if kept]
 
 
-def telling_sequences(toxic: list[set[str]], clean: list[set[str]], length: int = 5) -> list[str]:
+def telling_sequences(toxic: list[set[str]], clean: list[set[str]], apart: list[set[str]] = (), length: int = 5) -> list[str]:
     """Letter sequences that set toxic texts apart from clean ones, the clearest first.
 
     Each is counted without the words that those before it explain. Some clean texts
     may have it too. Near copies count once, as they share all of their rare words.
+    A sequence that is too common in the clean texts set ``apart``, which had no part
+    in finding it, is ordinary and left out.
     """
-    toxic, clean = without_near_copies(toxic), without_near_copies(clean)
+    toxic, clean, apart = without_near_copies(toxic), without_near_copies(clean), without_near_copies(list(apart))
 
     def sequences(word: str) -> set[str]:
         padded = f"\1{NOT_LETTERS.sub('', word)}\1"
@@ -142,7 +151,11 @@ def telling_sequences(toxic: list[set[str]], clean: list[set[str]], length: int
 
     # Only what occurs in toxic texts can tell, so the sequences of clean texts are counted for those alone.
     wanted = set().union(*(sequences(w) for w in set().union(*toxic)))
-    quoted = Counter(x for words in clean for x in wanted.intersection(*[set().union(*map(sequences, words))]))
+
+    def holders(texts: list[set[str]]) -> Counter[str]:
+        return Counter(x for words in texts for x in wanted.intersection(set().union(*map(sequences, words))))
+
+    quoted, ordinary = holders(clean), holders(apart)
     texts_of: dict[str, set[int]] = {}
     for i, words in enumerate(toxic):
         for word in words:
@@ -152,18 +165,20 @@ def telling_sequences(toxic: list[set[str]], clean: list[set[str]], length: int
         for x in sequences(word):
             words_with.setdefault(x, set()).add(word)
 
-    share = len(toxic) / (len(toxic) + len(clean))
+    needed = log(2 * max(1, len(words_with)) / ACCIDENT)
 
-    def evidence(n: int, n_clean: int) -> float:
-        if n * len(clean) <= CONTRAST * n_clean * len(toxic):
+    def evidence(x: str, n: int) -> float:
+        """Log-likelihood ratio of two shares of texts with the sequence, one for each class, to one for both."""
+        if any(n * len(texts) <= CONTRAST * has[x] * len(toxic) for texts, has in ((clean, quoted), (apart, ordinary)) if texts):
             return 0.0
-        both = n + n_clean
-        return n * log(n / both / share) + (n_clean * log(n_clean / both / (1 - share)) if n_clean else 0.0)
+        share = (n + quoted[x]) / (len(toxic) + len(clean))
+        cells = [(k, size, p) for has, size in ((n, len(toxic)), (quoted[x], len(clean))) for k, p in ((has, share), (size - has, 1 - share))]
+        return sum(k * log(k / size / p) for k, size, p in cells if k)
 
     chosen = []
     while words_with:
-        found = {x: evidence(len(set().union(*(texts_of[w] for w in words))), quoted[x]) for x, words in words_with.items()}
-        words_with = {x: words_with[x] for x, e in found.items() if e >= EVIDENCE}
+        found = {x: evidence(x, len(set().union(*(texts_of[w] for w in words)))) for x, words in words_with.items()}
+        words_with = {x: words_with[x] for x, e in found.items() if e >= needed}
         if not words_with:
             break
         best = max(words_with, key=lambda x: (found[x], x))
@@ -173,10 +188,13 @@ def telling_sequences(toxic: list[set[str]], clean: list[set[str]], length: int
     return chosen
 
 
-def _machine(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Weights of a linear support vector machine (squared hinge loss), classes weighted equally."""
+def _machine(features: np.ndarray, labels: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Weights of a linear support vector machine (squared hinge loss).
+
+    An example counts once for each of its ``texts``; both classes count equally.
+    """
     x = np.column_stack([features, np.ones(len(features))])
-    share = np.where(labels > 0, 0.5 / max(1, (labels > 0).sum()), 0.5 / max(1, (labels < 0).sum()))
+    share = texts * np.where(labels > 0, 0.5 / max(1, texts[labels > 0].sum()), 0.5 / max(1, texts[labels < 0].sum()))
     w, step = np.zeros(x.shape[1]), 0.5 / max(1e-9, (share[:, None] * x * x).sum())
     velocity = w.copy()
     for _ in range(400):
@@ -196,7 +214,7 @@ def train(texts: Iterable[tuple[str, int]]) -> tuple[Weights, float, float]:
     toxic, clean = ([set(map(intern, words_of(t))) for t, y in labelled.items() if y == k] for k in (1, 0))
     apart = clean[::3] if len(clean) > 30 else clean  # new words of unseen texts set the threshold
     clean = [s for i, s in enumerate(clean) if i % 3] if len(clean) > 30 else clean
-    telling = telling_sequences(toxic, clean) if toxic and clean else []
+    telling = telling_sequences(toxic, clean, apart) if toxic and clean else []
     if not telling:
         return Weights(np.empty(0, np.uint64), np.empty(0)), 1.0, 1.0
     match = re.compile("|".join(map(re.escape, telling)))
@@ -205,15 +223,16 @@ def train(texts: Iterable[tuple[str, int]]) -> tuple[Weights, float, float]:
     bad = [w for w in found if in_toxic[w] * len(clean) > in_clean[w] * len(toxic)] or found
     good = sorted(in_clean.keys() - set(bad)) or [""]
 
-    def examples(words: list[str], first_only: bool) -> tuple[np.ndarray, np.ndarray]:
+    def examples(words: list[str], first_only: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         codes, weights, starts = _windows(words)
         at = np.flatnonzero(weights[:, 0])
         if first_only:
             at = np.array([s + match.search(f"\1{NOT_LETTERS.sub('', w)}\1").start() for s, w in zip(starts, words)])
         rows = np.minimum(at[:, None] + np.arange(WINDOW), len(codes) - 1)
-        return codes[rows].reshape(len(at), -1), weights[rows].reshape(len(at), -1)
+        n_texts = np.array([(in_toxic if first_only else in_clean)[w] or 1 for w in words], float)
+        return codes[rows].reshape(len(at), -1), weights[rows].reshape(len(at), -1), n_texts[np.searchsorted(starts, at, "right") - 1]
 
-    bad_codes, bad_weights = examples(bad, True)
+    bad_codes, bad_weights, bad_texts = examples(bad, True)
     by_sequence: dict[str, list[int]] = {}
     for i, w in enumerate(bad):
         by_sequence.setdefault(match.search(f"\1{NOT_LETTERS.sub('', w)}\1")[0], []).append(i)
@@ -237,15 +256,15 @@ def train(texts: Iterable[tuple[str, int]]) -> tuple[Weights, float, float]:
 
     hard = good[:: max(1, len(good) // 4000)]
     for _ in range(3):
-        codes, weights = examples(hard, False)
+        codes, weights, texts = examples(hard, False)
         x = np.concatenate([kernel(bad_codes, bad_weights), kernel(codes, weights)]) @ root
-        w = _machine(x, np.repeat([1.0, -1.0], [len(bad_codes), len(codes)]))
+        w = _machine(x, np.repeat([1.0, -1.0], [len(bad_codes), len(codes)]), np.concatenate([bad_texts, texts]))
         table = Weights(used, rows @ (root @ w[:-1]))
         scores = np.concatenate([word_scores(good[i : i + SCORED_AT_ONCE], table) for i in range(0, len(good), SCORED_AT_ONCE)])
         hard = sorted({*hard, *(good[i] for i in np.argsort(-scores)[:1500])})
 
     def worst(texts: list[set[str]]) -> np.ndarray:
-        return np.array([word_scores(list(s), table).max() if s else 0.0 for s in texts])
+        return np.array([text_score(word_scores(list(s), table).tolist()) if s else 0.0 for s in texts])
 
     low, high = worst(apart), worst(toxic)
     cuts = np.unique(np.concatenate([low, high]))
@@ -277,13 +296,13 @@ def score_texts(docs: DataFrame, model: tuple[Weights, float, float]) -> DataFra
     def score(texts: pd.Series) -> pd.Series:
         worst = np.zeros(len(texts))
         for i, text in enumerate(texts):
-            words = words_of(text)
-            if new := [w for w in set(words) if w not in known]:
+            words = set(words_of(text))
+            if new := [w for w in words if w not in known]:
                 if len(known) > REMEMBERED_WORDS:
                     known.clear()
-                    new = list(set(words))
+                    new = list(words)
                 known.update(zip(new, word_scores(new, shared.value).tolist()))
-            worst[i] = max(map(known.__getitem__, words), default=0.0)
+            worst[i] = text_score(map(known.__getitem__, words))
         return pd.Series(1 / (1 + np.exp(np.clip((threshold - worst) / scale, -50, 50))))
 
     return docs.withColumn("score", F.pandas_udf(score, "double")(text_or_empty()))

@@ -53,3 +53,13 @@ def test_learns_rare_insults_that_clean_texts_quote():
     weights, threshold, _ = train(learnt)
     assert sum(word_scores([w], weights)[0] >= threshold for w in insults) >= 38
     assert sum(word_scores(words_of(text()), weights).max() >= threshold for _ in range(200)) <= 4
+
+
+def test_learns_from_few_labels():
+    """Seventeen texts of each class, where all toxic ones hold one made-up insult."""
+    rng = random.Random(6)
+    parts = ["ka", "lo", "mi", "ren", "tu", "sel", "bo", "van", "qui", "dra"]
+    text = lambda: " ".join("".join(rng.choices(parts, k=rng.randint(1, 4))) for _ in range(15))
+    weights, threshold, _ = train([(f"{text()} grumpfid", 1) for _ in range(17)] + [(text(), 0) for _ in range(17)])
+    assert word_scores(["grumpfid"], weights)[0] >= threshold
+    assert sum(word_scores(words_of(text()), weights).max() >= threshold for _ in range(50)) <= 2

@@ -18,6 +18,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 from math import log1p
 
 import numpy as np
@@ -42,6 +43,9 @@ LEAST_SCORE = 0.6
 
 BLOCK_ENTRIES = 16
 
+#: Passages of a text that are scored entry by entry at once.
+SCORED_PASSAGES = 64
+
 #: Items indexed at once; more are taken in turns, each over all texts.
 INDEXED_ITEMS = 5_000
 
@@ -104,7 +108,7 @@ class ItemIndex:
                 rarity = log1p((n_items - holders[word] + 0.5) / (holders[word] + 0.5))
                 weight = rarity * n * (K1 + 1) / (n + K1 * (1 - B + B * len(words) / mean_words))
                 postings.append((self.row_of.setdefault(word, len(self.row_of)), j, weight))
-                self.needed[j] += LEAST_SCORE * n * weight
+                self.needed[j] += LEAST_SCORE * weight
         postings.sort()
         rows, columns = np.array([p[:2] for p in postings], np.int64).reshape(-1, 2).T
         weights = np.array([p[2] for p in postings])
@@ -120,20 +124,23 @@ class ItemIndex:
 
     def candidates(self, words: list[str]) -> Iterator[tuple[int, int, float]]:
         """``(entry, first word, score)`` of the passages that reach an entry's threshold."""
-        known = [(row, i) for i, row in enumerate(map(self.row_of.get, words)) if row is not None]
-        if not known:
+        rows = np.fromiter(map(self.row_of.get, words, repeat(-1)), np.int64, len(words))
+        at = np.flatnonzero(rows >= 0)
+        n_rows, n_parts = len(self.row_of), -(-len(words) // self.step)
+        if not len(at):
             return
-        rows, at = np.array(known).T
-        parts = at // self.step
-        n_parts = -(-len(words) // self.step)
+        # Each word counts once in a passage, however often it is there.
+        parts, rows = np.divmod(np.unique(at // self.step * n_rows + rows[at]), n_rows)
         bounds = self.highest.sums(rows, parts, (n_parts, len(self.least_needed)))
         bounds[:-1] += bounds[1:].copy()  # a passage is two neighbouring parts
-        reached = bounds >= self.least_needed - 1e-9
-        for passage in np.flatnonzero(reached.any(axis=1)).tolist():
-            own = slice(*np.searchsorted(parts, [passage, passage + 2]))
-            scores = self.postings.sums(rows[own], np.zeros(own.stop - own.start, np.int64), (1, len(self.entries)))[0]
-            for j in np.flatnonzero(scores >= self.needed - 1e-9).tolist():
-                yield j, passage * self.step, float(scores[j])
+        reached = np.flatnonzero((bounds >= self.least_needed - 1e-9).any(axis=1))
+        first_row = np.searchsorted(parts, np.arange(n_parts + 2))
+        for some in np.split(reached, range(SCORED_PASSAGES, len(reached), SCORED_PASSAGES)):
+            own = [rows[first_row[p] : first_row[p + 2]] + k * n_rows for k, p in enumerate(some.tolist())]
+            passages, distinct = np.divmod(np.unique(np.concatenate([rows[:0], *own])), n_rows)
+            scores = self.postings.sums(distinct, passages, (len(some), len(self.entries)))
+            for k, j in np.argwhere(scores >= self.needed - 1e-9).tolist():
+                yield j, int(some[k]) * self.step, float(scores[k, j])
 
     def hits(self, text: str) -> dict[int, tuple[float, float, float, float]]:
         """Confirmed items of a text: score, overlap, and the overlaps of question and answer."""

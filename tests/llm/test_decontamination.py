@@ -63,7 +63,7 @@ def test_pruned_search_scores_like_a_full_one():
     def score(query, item):
         """BM25 of an item of mean length, word by word."""
         n = Counter(item)
-        return sum(log1p((50 - holders[w] + 0.5) / (holders[w] + 0.5)) * n[w] * (K1 + 1) / (n[w] + K1) for w in query if n[w])
+        return sum(log1p((50 - holders[w] + 0.5) / (holders[w] + 0.5)) * n[w] * (K1 + 1) / (n[w] + K1) for w in set(query) if n[w])
 
     for _ in range(30):
         text = rng.choices(words, k=100)

@@ -74,7 +74,8 @@ def clv_value(factor_num, factor_den, zero_orders, scale: int = 2) -> Column:
     """
     fn = F.lit(factor_num) if not isinstance(factor_num, Column) else factor_num
     fd = F.lit(factor_den) if not isinstance(factor_den, Column) else factor_den
-    spanned = round_ratio(_v() * fn * DAYS_PER_YEAR_NUM, _d() * fd * DAYS_PER_YEAR_DEN, scale, 18)
+    # A measured factor's denominator grows with the number of customers, and 32 bits would not hold the product.
+    spanned = round_ratio(_v() * fn * DAYS_PER_YEAR_NUM, _d().cast(LongType()) * fd * DAYS_PER_YEAR_DEN, scale, 18)
     flat = round_ratio(_v() * fn, fd, scale, 18)
     return F.when(_n() == 0, zero_orders).when(fd == 0, F.lit(None)).when(_d() > 0, spanned).otherwise(flat)
 

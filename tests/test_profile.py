@@ -100,6 +100,22 @@ def test_golden_lifetime_value(spark):
     assert neg == [7]
 
 
+def test_measured_lifespan_of_very_many_customers(spark):
+    # 2,003 churned customers of 800 days, one of whom has a day more; the last customer is still active.
+    ids = spark.range(2004).withColumnRenamed("id", "customer_id")
+    days = F.when(F.col("customer_id") == 0, F.array(F.lit(0), F.lit(801))).when(F.col("customer_id") == 2003, F.array(F.lit(1000))).otherwise(F.array(F.lit(0), F.lit(800)))
+    ledger = ids.withColumn("day", F.explode(days)).select(
+        "customer_id",
+        F.lit("a").alias("invoice_no"),
+        F.date_add(F.lit("2020-01-01").cast("date"), F.col("day")).cast("timestamp_ntz").alias("invoice_ts"),
+        F.lit(1).alias("quantity"),
+        F.lit(D("10.0000")).cast("decimal(18,4)").alias("unit_price"),
+    )
+    found = {r["customer_id"]: r["estimated_clv"] for r in lifetime.estimated_clv_observed_lifespan(ledger).collect()}
+    # 20.00 a customer; their own rate times the mean span is 1 but for one day in 2,003 spans.
+    assert (found[0], found[1], found[2003]) == (D("19.98"), D("20.00"), D("21.90"))
+
+
 def test_empty_ledger(spark):
     ledger = ledger_rows(spark, [])
     assert profile.anchor_date(ledger).first()["anchor_ts"] is None

@@ -18,6 +18,9 @@ from rfmkit.sources.ledger import LEDGER_COLUMNS
 MICROS_PER_HOUR = 3_600_000_000
 LATE_AFTER_MICROS = 24 * MICROS_PER_HOUR
 
+#: Lines that one task compares at a time when it looks for copies.
+LINES_PER_PART = 200_000
+
 # Rejection rules for ledger lines, first failure wins.
 NO_CUSTOMER = "no_customer"
 NON_POSITIVE_QUANTITY = "non_positive_quantity"
@@ -48,12 +51,19 @@ def is_late(start="invoice_ts", end="ingested_at") -> Column:
     return F.coalesce(delay_micros(start, end) >= LATE_AFTER_MICROS, F.lit(False))
 
 
-def copy_counts(ledger: DataFrame) -> DataFrame:
-    """Each distinct line (all ten columns, nulls equal) with its number of copies.
+def copies_together(ledger: DataFrame) -> DataFrame:
+    """The ledger's lines in parts of about ``LINES_PER_PART``, with all copies of a line in one part.
 
-    The grouping combines map-side, so a line delivered a million times costs
-    one row per task before the shuffle.
+    Nearly all lines are distinct, so grouping them before they are dealt out would only fill
+    memory with a whole file's lines. The number of parts follows the number of lines, and
+    so each part stays as small however large the ledger is.
     """
+    lines = ledger.select(*LEDGER_COLUMNS)
+    return lines.repartition(lines.count() // LINES_PER_PART + 1, *LEDGER_COLUMNS)
+
+
+def copy_counts(ledger: DataFrame) -> DataFrame:
+    """Each distinct line (all ten columns, nulls equal) with its number of copies."""
     return ledger.groupBy(*LEDGER_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
@@ -64,7 +74,7 @@ def duplicate_lines(ledger: DataFrame) -> DataFrame:
 
 def dedup_lines(ledger: DataFrame) -> DataFrame:
     """One copy of each distinct line."""
-    return ledger.select(*LEDGER_COLUMNS).dropDuplicates()
+    return copies_together(ledger).dropDuplicates()
 
 
 def _count_if(cond: Column) -> Column:

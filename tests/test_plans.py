@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import DataFrame
 
 from rfmkit import jobs
+from rfmkit.plans import ledger as ledger_plans
+from tests.helpers import ledger_rows
 
 CORE_JOBS = [
     "rfm_profile",
@@ -83,3 +85,14 @@ def test_library_names_no_data_folder():
             if f.endswith(".py"):
                 with open(os.path.join(folder, f), encoding="utf-8") as fh:
                     assert "testdata" not in fh.read(), f
+
+
+def test_copies_are_sought_in_small_parts(spark, monkeypatch):
+    """Parts follow the number of lines, and no task groups lines before copies are together."""
+    monkeypatch.setattr(ledger_plans, "LINES_PER_PART", 100)
+    ledger = ledger_rows(spark, [(i // 2, "a", "2024-01-01 10:00:00", 1, "1.00") for i in range(1000)])
+    for found, lines in ((ledger_plans.dedup_lines(ledger), 500),):
+        first_grouping = _plan(found).rindex("HashAggregate")
+        assert "Exchange hashpartitioning" in _plan(found)[first_grouping:]
+        assert found.rdd.getNumPartitions() == 11
+        assert found.count() == lines

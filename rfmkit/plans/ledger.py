@@ -64,7 +64,7 @@ def copies_together(ledger: DataFrame) -> DataFrame:
 
 def copy_counts(ledger: DataFrame) -> DataFrame:
     """Each distinct line (all ten columns, nulls equal) with its number of copies."""
-    return ledger.groupBy(*LEDGER_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    return copies_together(ledger).groupBy(*LEDGER_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def duplicate_lines(ledger: DataFrame) -> DataFrame:

@@ -91,7 +91,7 @@ def test_copies_are_sought_in_small_parts(spark, monkeypatch):
     """Parts follow the number of lines, and no task groups lines before copies are together."""
     monkeypatch.setattr(ledger_plans, "LINES_PER_PART", 100)
     ledger = ledger_rows(spark, [(i // 2, "a", "2024-01-01 10:00:00", 1, "1.00") for i in range(1000)])
-    for found, lines in ((ledger_plans.dedup_lines(ledger), 500),):
+    for found, lines in ((ledger_plans.copy_counts(ledger), 500), (ledger_plans.dedup_lines(ledger), 500)):
         first_grouping = _plan(found).rindex("HashAggregate")
         assert "Exchange hashpartitioning" in _plan(found)[first_grouping:]
         assert found.rdd.getNumPartitions() == 11

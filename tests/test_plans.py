@@ -96,3 +96,10 @@ def test_copies_are_sought_in_small_parts(spark, monkeypatch):
         assert "Exchange hashpartitioning" in _plan(found)[first_grouping:]
         assert found.rdd.getNumPartitions() == 11
         assert found.count() == lines
+
+
+def test_quality_report_groups_lines_only_when_copies_are_together(spark):
+    plan = _plan(ledger_plans.quality_report(ledger_rows(spark, [(1, "a", "2024-01-01 10:00:00", 1, "1.00")])))
+    by_line = [line for line in plan.splitlines() if "HashAggregate(keys=[customer_id" in line]
+    exchange = next(i for i, line in enumerate(plan.splitlines()) if "REPARTITION_BY_NUM" in line)
+    assert by_line and all(plan.splitlines().index(line) < exchange for line in by_line)

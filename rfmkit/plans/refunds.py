@@ -39,7 +39,10 @@ def refund_loophole_audit(ledger: DataFrame) -> DataFrame:
     """
     units, returned = F.col("quantity"), F.col("quantity") < 0
     keys = ["customer_id", "stock_code"]
-    lines = ledger.where("customer_id is not null").dropDuplicates()
+    known = ledger.where("customer_id is not null")
+    # Only products with returns can be short, and most have none, so all other lines go before any are compared.
+    suspects = known.where(returned).select(*keys).distinct()
+    lines = known.join(suspects.hint("shuffle_hash"), keys, "left_semi").dropDuplicates()
     # Undated lines get a day of their own before or after all others.
     day = F.when(F.col("invoice_ts").isNotNull(), F.datediff("invoice_ts", F.lit("1970-01-01"))).when(returned, F.lit(2**31 - 1)).otherwise(F.lit(-(2**31)))
     steps = lines.groupBy(*keys, day.cast("long").alias("day"), "invoice_ts").agg(
@@ -53,11 +56,8 @@ def refund_loophole_audit(ledger: DataFrame) -> DataFrame:
         F.sum("returned").cast(LongType()).alias("returned_units"),
         F.coalesce(F.sum("refunded"), F.lit(0)).cast(DecimalType(38, 4)).alias("refunded_amount"),
     )
-    # Only products with returns can be short, and most have none.
-    suspects = totals.where("returned_units > 0")
-    walked = steps.join(suspects.select(*keys), keys, "left_semi")
-    short = with_lowest_balance(walked, keys, "day", "invoice_ts", "change").where("lowest < 0")
-    return suspects.join(short, keys).select(
+    short = with_lowest_balance(steps, keys, "day", "invoice_ts", "change").where("lowest < 0")
+    return totals.join(short, keys).select(
         *keys,
         "bought_units",
         "returned_units",

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from rfmkit import jobs
 from rfmkit.plans import ledger as ledger_plans
+from rfmkit.plans import refunds
 from tests.helpers import ledger_rows
 
 CORE_JOBS = [
@@ -103,3 +104,10 @@ def test_quality_report_groups_lines_only_when_copies_are_together(spark):
     by_line = [line for line in plan.splitlines() if "HashAggregate(keys=[customer_id" in line]
     exchange = next(i for i, line in enumerate(plan.splitlines()) if "REPARTITION_BY_NUM" in line)
     assert by_line and all(plan.splitlines().index(line) < exchange for line in by_line)
+
+
+def test_refund_audit_compares_only_lines_of_returned_products(spark):
+    ledger = ledger_rows(spark, [(1, "a", "2024-01-01 10:00:00", 1, "1.00")])
+    plan = refunds.refund_loophole_audit(ledger)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    compared = [i for i, line in enumerate(plan) if "Aggregate [" in line and "source_file" in line.split("]")[0]]
+    assert compared and any("LeftSemi" in line for line in plan[compared[-1] :])

@@ -4,8 +4,9 @@ Every job reads its source with ``readStream`` and a declared schema, runs
 until the input available at start is processed (``availableNow``) and can
 be restarted from its checkpoint at any point:
 
-* appends (ingest, dedup, late lines) use Spark's file sink, which is
+* appends (ingest, late lines) use Spark's file sink, which is
   exactly-once through its own commit log;
+* dedup appends what its output does not hold yet, so a replayed batch adds nothing twice;
 * upserts (running totals, daily and hourly totals, the customer table,
   alerts, the profile refresh) run in ``foreachBatch`` and commit through
   :class:`rfmkit.streaming.state.CommittedState`, which skips a replayed batch.
@@ -150,14 +151,30 @@ def ingest_ledger(
     return _read_sink(spark, ledger_path, LEDGER_SCHEMA), _read_sink(spark, quarantine_path, quarantine_schema)
 
 
+def append_new_lines(batch: DataFrame, out_path: str) -> None:
+    """Append the distinct lines of ``batch`` that the ledger at ``out_path`` does not hold yet.
+
+    Copies share their arrival time, so only lines that arrived on the same days are compared.
+    """
+    spark = batch.sparkSession
+    lines = ledger_plans.dedup_lines(batch)
+    if exists(spark, out_path):
+        arrived = F.to_date("ingested_at")
+        days = batch.select(arrived.alias("day")).distinct()
+        stored = spark.read.schema(LEDGER_SCHEMA).parquet(out_path)
+        stored = stored.join(F.broadcast(days), arrived.eqNullSafe(F.col("day")), "left_semi")
+        lines = lines.join(stored, _on(lines, stored, LEDGER_COLUMNS), "left_anti")
+    lines.write.mode("append").parquet(out_path)
+
+
 def dedup_stream(stream: DataFrame, out_path: str, checkpoint: str) -> DataFrame:
     """Append the first arrival of each distinct line; later copies are dropped.
 
-    The deduplication state holds one key per distinct line for the life of
-    the stream, since a re-sent file may arrive at any later time.
+    A re-sent file may arrive at any later time, so each micro-batch is compared with the lines
+    written before. A batch that is replayed after a restart finds its own lines there and adds
+    only what is missing.
     """
-    q = _run(stream.dropDuplicates(LEDGER_COLUMNS).writeStream.format("parquet").option("path", out_path), checkpoint)
-    _await(q)
+    _await(_run(stream.writeStream.foreachBatch(lambda batch, _: append_new_lines(batch, out_path)), checkpoint))
     return _read_sink(stream.sparkSession, out_path, LEDGER_SCHEMA)
 
 

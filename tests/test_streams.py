@@ -74,6 +74,20 @@ def test_dedup_across_batches_equals_batch_dedup(spark, small_dir, feed_dir):
     _same(out, ledger_plans.dedup_lines(load_ledger(spark, small_dir)))
 
 
+def test_a_replayed_or_resent_batch_adds_only_new_lines(spark, small_dir, scratch_dir):
+    ledger = load_ledger(spark, small_dir)
+    half = ledger.where("quantity % 2 = 0")
+    for batch in (half, half, ledger, ledger):
+        streams.append_new_lines(batch, f"{scratch_dir}/lines")
+    _same(spark.read.parquet(f"{scratch_dir}/lines"), ledger_plans.dedup_lines(ledger))
+
+
+def test_dedup_needs_no_memory_of_the_stream(spark, feed_dir, scratch_dir):
+    """What was written is all that dedup compares with; no line is kept in a stream's state."""
+    streams.dedup_stream(_stream(spark, feed_dir), f"{scratch_dir}/lines", f"{scratch_dir}/checkpoint")
+    assert not os.path.exists(f"{scratch_dir}/checkpoint/state")
+
+
 def test_ingest_keeps_every_row_once(spark, small_dir, feed_dir):
     _split(os.path.join(small_dir, "retail_lines.parquet"), feed_dir, 4, 3, 4)
     base = tempfile.mkdtemp(prefix="run-out-")

@@ -1,109 +1,75 @@
 """Negative-balance alerts that follow the time a line reached the warehouse, not its delivery to the stream.
 
-Spark's keyed state holds each customer's history by day: the net of every step
-(lines that share ``ingested_at``), the day's sum, and how low the running net got
-within the day. A late line re-opens its own day only. The alert then follows from
-the days' sums and lowest values, and one day's steps.
+The stream keeps every customer's steps: the net of the lines that share ``ingested_at``.
+A micro-batch adds its steps and then walks the history of the customers that it
+touches anew, day by day, so a late line may add, correct or withdraw an alert.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from decimal import Decimal
-from itertools import accumulate
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from rfmkit.functions.money import line_amount
 from rfmkit.sources.files import exists
 from rfmkit.sources.sinks import replace_table_version
 
-#: Times are text here, which sorts like the times themselves.
-CHANGE_SCHEMA = "customer_id long, alerted_at string, net_at_alert decimal(38,4)"
-ALERT_SCHEMA = "alerted_at string, net_at_alert decimal(38,4)"
-
-
-class BalanceHistory(StatefulProcessor):
-    """One customer's steps by day; puts out their alert whenever it changes, null when it is withdrawn."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.steps = handle.getMapState("steps", "day string", "times array<string>, nets array<decimal(38,4)>")
-        self.days = handle.getMapState("days", "day string", "total decimal(38,4), lowest decimal(38,4)")
-        self.alert = handle.getValueState("alert", ALERT_SCHEMA)
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        arrived: dict[str, dict[str, Decimal]] = {}
-        for batch in rows:
-            for time, amount in zip(batch["ingested_at"], batch["amount"]):
-                day = arrived.setdefault(time[:10], {})
-                day[time] = day.get(time, Decimal(0)) + amount
-        for day, new in arrived.items():
-            known = self.steps.getValue((day,)) if self.steps.containsKey((day,)) else ([], [])
-            merged = dict(zip(*known))
-            for time, amount in new.items():
-                merged[time] = merged.get(time, Decimal(0)) + amount
-            times = sorted(merged)
-            nets = [merged[time] for time in times]
-            self.steps.updateValue((day,), (times, nets))
-            self.days.updateValue((day,), (sum(nets), min(accumulate(nets))))
-
-        current = self._first_below_zero()
-        stored = tuple(self.alert.get()) if self.alert.exists() else (None, None)
-        if current != stored:
-            self.alert.update(current)
-            yield pd.DataFrame({"customer_id": [key[0]], "alerted_at": [current[0]], "net_at_alert": [current[1]]})
-
-    def _first_below_zero(self) -> tuple[str | None, Decimal | None]:
-        net = Decimal(0)
-        for day, (total, lowest) in sorted((k[0], tuple(v)) for k, v in self.days.iterator()):
-            if net + lowest < 0:
-                for time, change in zip(*self.steps.getValue((day,))):
-                    net += change
-                    if net < 0:
-                        return time, net
-            net += total
-        return None, None
-
-    def close(self) -> None:
-        pass
+STEP_SCHEMA = "customer_id long, ingested_at timestamp_ntz, amount decimal(38,4)"
+CHANGE_SCHEMA = "customer_id long, alerted_at timestamp_ntz, net_at_alert decimal(38,4)"
+
+
+def balance_steps(lines: DataFrame) -> DataFrame:
+    """Per known customer and ``ingested_at``, what the lines add to the balance; a missing price adds nothing."""
+    amount = F.coalesce(F.sum(line_amount()), F.lit(0)).cast("decimal(38,4)")
+    return lines.where("customer_id is not null").groupBy("customer_id", "ingested_at").agg(amount.alias("amount"))
+
+
+def first_below_zero(steps: DataFrame) -> DataFrame:
+    """Each customer's first time with a running net below zero, and that net; others are absent.
+
+    ``steps`` may have several rows for one time. Days are walked separately: only the first
+    day that gets below zero, given the sum of the days before it, holds the alert.
+    """
+    nets = steps.groupBy("customer_id", "ingested_at").agg(F.sum("amount").alias("change")).withColumn("day", F.to_date("ingested_at"))
+    walked = nets.withColumn("running", F.sum("change").over(Window.partitionBy("customer_id", "day").orderBy("ingested_at")))
+    days = walked.groupBy("customer_id", "day").agg(F.sum("change").alias("total"), F.min("running").alias("lowest"))
+    earlier = Window.partitionBy("customer_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    reached = days.withColumn("before", F.coalesce(F.sum("total").over(earlier), F.lit(0))).where("before + lowest < 0")
+    first = reached.groupBy("customer_id").agg(F.min(F.struct("day", "before")).alias("first")).select("customer_id", "first.*")
+    below = walked.join(first, ["customer_id", "day"]).withColumn("net", F.col("before") + F.col("running")).where("net < 0")
+    alert = F.min(F.struct("ingested_at", "net")).alias("alert")
+    return below.groupBy("customer_id").agg(alert).select(
+        "customer_id", F.col("alert.ingested_at").alias("alerted_at"), F.col("alert.net").cast("decimal(38,4)").alias("net_at_alert")
+    )
 
 
 def correct_alerts(stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
     """One current alert per customer whose running net was ever below zero, in order of ``ingested_at``.
 
     Rows may come in any order and any split into batches, without a limit on lateness: the
-    table is the same. Each micro-batch writes the alerts that it changed to a folder of its own,
-    so a replayed one replaces what it wrote before. Calling this again with the same ``checkpoint``
-    goes on where the last run ended. Lines without a customer are left out, and a line without a
-    price adds nothing.
+    table is the same. Each micro-batch writes its steps, and the alerts of the customers in it, to folders
+    of its own, so a replayed one replaces what it wrote before. Calling this again with the same
+    ``checkpoint`` goes on where the last run ended. Lines without a customer are left out, and a line
+    without a price adds nothing.
     """
     spark = stream.sparkSession
-    changes = f"{checkpoint}/changes"
-    lines = stream.where("customer_id is not null").select(
-        "customer_id", F.col("ingested_at").cast("string").alias("ingested_at"), F.coalesce(line_amount(), F.lit(0)).cast("decimal(38,4)").alias("amount")
-    )
-    alerts = lines.groupBy("customer_id").transformWithStateInPandas(BalanceHistory(), CHANGE_SCHEMA, "Update", "None")
-
-    def keep(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{changes}/batch={batch_id}")
-
-    provider = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(provider)
-    spark.conf.set(provider, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    try:
-        writer = alerts.writeStream.foreachBatch(keep).outputMode("update")
-        query = writer.option("checkpointLocation", f"{checkpoint}/alerts").trigger(availableNow=True).start()
-        query.awaitTermination()
-    finally:
-        spark.conf.set(provider, before)
+    steps, changes = f"{checkpoint}/steps", f"{checkpoint}/changes"
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        own = f"{steps}/batch={batch_id}"
+        balance_steps(batch).write.mode("overwrite").parquet(own)
+        touched = spark.read.schema(STEP_SCHEMA).parquet(own).select("customer_id").distinct()
+        history = spark.read.schema(f"{STEP_SCHEMA}, batch long").parquet(steps)
+        if batch_id > 0:
+            history = history.join(touched, "customer_id", "left_semi")
+        # A customer without an alert is written too, which withdraws an earlier one.
+        alerts = touched.join(first_below_zero(history), "customer_id", "left")
+        alerts.write.mode("overwrite").parquet(f"{changes}/batch={batch_id}")
+
+    query = stream.writeStream.foreachBatch(update).option("checkpointLocation", f"{checkpoint}/balances").trigger(availableNow=True).start()
+    query.awaitTermination()
 
     schema = f"{CHANGE_SCHEMA}, batch long"
     written = spark.read.schema(schema).parquet(changes) if exists(spark, changes) else spark.createDataFrame([], schema)
     latest = written.groupBy("customer_id").agg(F.max_by(F.struct("alerted_at", "net_at_alert"), "batch").alias("alert"))
-    current = latest.where("alert.alerted_at is not null").select(
-        "customer_id", F.col("alert.alerted_at").cast("timestamp_ntz").alias("alerted_at"), F.col("alert.net_at_alert").alias("net_at_alert")
-    )
-    return replace_table_version(current, table)
+    return replace_table_version(latest.where("alert.alerted_at is not null").select("customer_id", "alert.*"), table)

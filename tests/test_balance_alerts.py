@@ -6,8 +6,8 @@ import pytest
 
 from rfmkit import jobs
 from rfmkit.plans.history_sql import STREAM_NEGATIVE_BALANCE_ALERTS
-from rfmkit.sources.ledger import LEDGER_SCHEMA
-from rfmkit.streaming.balance_alerts import correct_alerts
+from rfmkit.sources.ledger import LEDGER_SCHEMA, load_ledger
+from rfmkit.streaming.balance_alerts import balance_steps, correct_alerts, first_below_zero
 from rfmkit.streaming.ledger_streams import read_stream
 from tests.helpers import ledger_rows, ts
 from tests.reference import assert_same_rows
@@ -44,3 +44,10 @@ def test_any_order_and_split_gives_the_same_alerts(spark, scratch_dir, seed):
 def test_alerts_of_the_stored_ledger(spark, small_dir):
     found = jobs.stream_negative_balance_alerts_late_arrivals(spark, small_dir)
     assert_same_rows(found, small_dir, STREAM_NEGATIVE_BALANCE_ALERTS)
+
+
+def test_no_python_process_per_customer(spark, small_dir):
+    """Histories are walked by Spark's own operators, so very many customers cost no Python call each."""
+    steps = balance_steps(load_ledger(spark, small_dir))
+    plan = first_below_zero(steps)._jdf.queryExecution().executedPlan().toString()
+    assert "Window" in plan and "Python" not in plan and "Pandas" not in plan

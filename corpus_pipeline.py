@@ -25,7 +25,7 @@ def keyed(docs: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model, trained on the labelled ones, does not reject."""
     sample = toxicity.labelled_sample(docs, read_table(spark, sf_dir, "labels"), F.lit(True))
-    scored = toxicity.score_texts(docs.select("text", F.struct("*").alias("row")), toxicity.train(sample))
+    scored = toxicity.score_texts(docs.select("text", F.struct("*").alias("row")), toxicity.train_on(sample))
     return scored.where(F.col("score") < 0.5).select("row.*")
 
 

@@ -17,9 +17,10 @@ is compared with a landmark again.
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from heapq import nlargest
 from itertools import combinations
 from math import log
@@ -274,13 +275,24 @@ def train(texts: Iterable[tuple[str, int]]) -> tuple[Weights, float, float]:
     return table, float((cuts[best] + below) / 2), float(max(1e-6, (cuts[best] - below) / 4 + 0.05 * abs(cuts[best])))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, usable: Column) -> list[tuple[str, int]]:
-    """Up to ``SAMPLE_TEXTS`` texts of each class among the ids that ``usable`` accepts."""
+def labelled_sample(docs: DataFrame, labels: DataFrame, usable: Column) -> DataFrame:
+    """``doc_id``, ``text`` and ``toxic`` of up to ``SAMPLE_TEXTS`` texts of each class among the ids that ``usable`` accepts."""
     by_hash = [F.xxhash64("doc_id"), "doc_id"]
     known = labels.where(usable & F.col("doc_id").isNotNull()).select("doc_id", F.col("toxic").alias("_toxic")).distinct()
     ids = [known.where(F.col("_toxic") == k).orderBy(*by_hash).limit(SAMPLE_TEXTS) for k in (0, 1)]
     chosen = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(ids[0].union(ids[1])), "doc_id")
-    return [(r["text"], r["_toxic"]) for r in chosen.select("text", "_toxic").collect()]
+    return chosen.select("doc_id", "text", F.col("_toxic").alias("toxic"))
+
+
+def train_on(sample: DataFrame) -> tuple[Weights, float, float]:
+    """:func:`train` on the rows of a :func:`labelled_sample`, in a Spark task; only the model comes back."""
+
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pairs = [pair for batch in batches for pair in zip(batch["text"], batch["toxic"])]
+        yield pd.DataFrame({"model": [pickle.dumps(train(pairs))]})
+
+    ordered = sample.repartition(1).sortWithinPartitions("doc_id", "text", "toxic")
+    return pickle.loads(ordered.mapInPandas(fit, "model binary").first()["model"])
 
 
 def score_texts(docs: DataFrame, model: tuple[Weights, float, float]) -> DataFrame:
@@ -312,6 +324,6 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents' toxicity; a fifth of the ids, by CRC-32, is held out of training."""
     docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    model = train(labelled_sample(docs, labels, ~held_out))
+    model = train_on(labelled_sample(docs, labels, ~held_out))
     scored = score_texts(docs.select("doc_id", "text"), model)
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from rfmkit.llm.toxicity import score_texts, train, word_scores, words_of
+from rfmkit.llm.toxicity import score_texts, train, train_on, word_scores, words_of
 
 
 @pytest.fixture(scope="module")
@@ -63,3 +63,15 @@ def test_learns_from_few_labels():
     weights, threshold, _ = train([(f"{text()} grumpfid", 1) for _ in range(17)] + [(text(), 0) for _ in range(17)])
     assert word_scores(["grumpfid"], weights)[0] >= threshold
     assert sum(word_scores(words_of(text()), weights).max() >= threshold for _ in range(50)) <= 2
+
+
+def test_training_sends_back_only_the_model(spark, monkeypatch):
+    """Trained in a task or at hand, the model is the same. The insult is made up."""
+    rows = [(i, f"word{i} plain text {'blorpwit' if i % 3 == 0 else 'nothing'} more{i}", int(i % 3 == 0)) for i in range(120)]
+    sample = spark.createDataFrame(rows, "doc_id long, text string, toxic int").repartition(5)
+    collect, fetched = type(sample).collect, []
+    monkeypatch.setattr(type(sample), "collect", lambda df: fetched.append(df.columns) or collect(df))
+    (found, *cuts), (wanted, *same_cuts) = train_on(sample), train([r[1:] for r in rows])
+    assert fetched == [["model"]]
+    assert cuts == same_cuts
+    assert (found._codes == wanted._codes).all() and (found._weights == wanted._weights).all()

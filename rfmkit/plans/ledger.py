@@ -21,6 +21,10 @@ LATE_AFTER_MICROS = 24 * MICROS_PER_HOUR
 #: Lines that one task compares at a time when it looks for copies.
 LINES_PER_PART = 200_000
 
+#: Parts that lines are dealt out to, at most. Up to so many, Spark writes each line to its part's
+#: file at once (``spark.shuffle.sort.bypassMergeThreshold``); beyond, a task holds all its lines in memory.
+MOST_PARTS = 200
+
 # Rejection rules for ledger lines, first failure wins.
 NO_CUSTOMER = "no_customer"
 NON_POSITIVE_QUANTITY = "non_positive_quantity"
@@ -55,11 +59,11 @@ def copies_together(ledger: DataFrame) -> DataFrame:
     """The ledger's lines in parts of about ``LINES_PER_PART``, with all copies of a line in one part.
 
     Nearly all lines are distinct, so grouping them before they are dealt out would only fill
-    memory with a whole file's lines. The number of parts follows the number of lines, and
-    so each part stays as small however large the ledger is.
+    memory with a whole file's lines. The number of parts follows the number of lines up to
+    ``MOST_PARTS``; in larger ledgers the parts grow, by about 0.6 GB of memory for a million lines.
     """
     lines = ledger.select(*LEDGER_COLUMNS)
-    return lines.repartition(lines.count() // LINES_PER_PART + 1, *LEDGER_COLUMNS)
+    return lines.repartition(min(lines.count() // LINES_PER_PART + 1, MOST_PARTS), *LEDGER_COLUMNS)
 
 
 def copy_counts(ledger: DataFrame) -> DataFrame:

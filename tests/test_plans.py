@@ -111,3 +111,12 @@ def test_refund_audit_compares_only_lines_of_returned_products(spark):
     plan = refunds.refund_loophole_audit(ledger)._jdf.queryExecution().optimizedPlan().toString().splitlines()
     compared = [i for i, line in enumerate(plan) if "Aggregate [" in line and "source_file" in line.split("]")[0]]
     assert compared and any("LeftSemi" in line for line in plan[compared[-1] :])
+
+
+def test_lines_are_dealt_out_without_being_held_in_memory(spark, monkeypatch):
+    """Spark sorts a task's lines in memory when it writes for more parts than this threshold."""
+    monkeypatch.setattr(ledger_plans, "LINES_PER_PART", 1)
+    ledger = ledger_rows(spark, [(i // 2, "a", "2024-01-01 10:00:00", 1, "1.00") for i in range(500)])
+    found = ledger_plans.copy_counts(ledger)
+    assert found.rdd.getNumPartitions() <= int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    assert found.count() == 250

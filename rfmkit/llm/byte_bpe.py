@@ -2,22 +2,26 @@
 
 A text is split by a pattern, and each piece's bytes are merged pair by pair,
 lowest rank first, leftmost among equals. To find the next merge, each rank in
-use has a bucket of positions in the piece's linked list of parts, and two levels
+use has a bucket of positions in a linked list of parts, and two levels
 of bitmaps tell which buckets hold something, so the lowest rank is a
 find-first-set on each level. Merging a pair leaves its neighbours' old entries
 in their buckets; they are recognised as stale when they come up and skipped. A
 piece of ``n`` bytes therefore takes time in proportion to ``n`` times a small
-logarithm, however long it is.
+logarithm, however long it is. Many pieces share one list and its buckets, so
+short ones cost no more than their merges.
 """
 
 from __future__ import annotations
 
 import base64
 import os
-import re
+from collections import defaultdict
+from collections.abc import Iterable
 from functools import lru_cache
+from itertools import accumulate, chain, islice, pairwise
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,17 +32,18 @@ from rfmkit.llm.corpus import read_table, text_or_empty
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: A Python worker that remembers the ids of more distinct pieces than this starts afresh.
-REMEMBERED_PIECES = 1_000_000
+REMEMBERED_PIECES = 250_000
 
 #: Longer pieces are not remembered.
 REMEMBERED_LENGTH = 64
 
+#: New pieces are merged once there are so many.
+MERGED_TOGETHER = 2_000
+
 #: Ranks that share a word of the lower bitmap, as a power of two.
 LEAF_BITS = 8
 LEAF_MASK = (1 << LEAF_BITS) - 1
 
-BLANKS_MEET = re.compile(r"\s\s").search
-
 
 class ByteBpe:
     """Encoder and decoder for a vocabulary given as ``{bytes: rank}``."""
@@ -47,8 +52,8 @@ class ByteBpe:
         self.ranks = ranks
         self.pieces = {rank: piece for piece, rank in ranks.items()}
         self._split = regex.compile(pattern).findall
-        self._known: dict[str, list[int]] = {}
-        self._bound = max(ranks.values(), default=0) + 1
+        self.last_batch: tuple[pa.Array, pa.ListArray] | None = None
+        self._known: defaultdict[str, list[int]] = defaultdict(list)
 
     @staticmethod
     def from_lines(lines: bytes) -> ByteBpe:
@@ -56,19 +61,28 @@ class ByteBpe:
         pairs = (line.split() for line in lines.splitlines() if line)
         return ByteBpe({base64.b64decode(piece): int(rank) for piece, rank in pairs})
 
-    def merge(self, piece: bytes) -> list[int]:
-        """Ids of one piece of split text."""
-        whole = self.ranks.get(piece)
-        if whole is not None:
-            return [whole]
-        n, rank_of = len(piece), self.ranks.get
+    def merge(self, pieces: list[bytes]) -> list[list[int]]:
+        """Ids of each of several pieces of split text, merged side by side in one list of parts."""
+        joined, rank_of = b"".join(pieces), self.ranks.get
+        n = len(joined)
+        ids: list[int | None] = [self.ranks[joined[i : i + 1]] for i in range(n)]  # of each part, at its start
+        pair = [rank_of(joined[i : i + 2]) for i in range(n)]  # each part's rank with the next
         after = list(range(1, n + 2))  # of each part, where the next one starts
         before = list(range(-1, n))
-        pair = [rank_of(piece[i : i + 2]) for i in range(n - 1)]  # each part's rank with the next
-        pair.append(None)
+        bounds = [0, *accumulate(map(len, pieces))]
+        opens = bytearray(n + 1)  # 1 where a piece starts, which no merge reaches across
+        for end in bounds:
+            opens[end] = 1
+            pair[end - 1 : end] = [None] * (end > 0)
+        for k, piece in enumerate(pieces):
+            if (whole := rank_of(piece)) is not None:
+                start, end = bounds[k : k + 2]
+                ids[start:end] = [whole] + [None] * (end - start - 1)
+                pair[start:end] = [None] * (end - start)
+
         buckets: dict[int, list[int]] = {}
         leaves: dict[int, int] = {}
-        root, renewed = 0, range(n - 1)
+        root, renewed = 0, range(n)
         while True:
             for i in renewed:
                 rank = pair[i]
@@ -90,58 +104,61 @@ class ByteBpe:
             bucket = buckets.pop(rank)
             if len(bucket) > 1:
                 bucket.sort()
-            renewed = []
-            for k, i in enumerate(bucket, 1):
+            renewed, waits = [], 0
+            for i in bucket:
                 if pair[i] != rank:
                     continue  # stale: one of the pair's parts has been merged since
-                gone, left = after[i], before[i]
+                if i < waits:
+                    renewed.append(i)
+                    continue
+                gone = after[i]
                 after[i] = end = after[gone]
-                pair[gone] = right_rank = left_rank = None
-                if end < n:
+                ids[i] = rank
+                ids[gone] = pair[gone] = right_rank = left_rank = None
+                if not opens[end]:
                     before[end] = i
-                    right_rank = rank_of(piece[i : after[end]])
+                    right_rank = rank_of(joined[i : after[end]])
+                    if right_rank is not None:
+                        renewed.append(i)
                 pair[i] = right_rank
-                renewed.append(i)
-                if left >= 0:
-                    pair[left] = left_rank = rank_of(piece[left:end])
-                    renewed.append(left)
+                if not opens[i]:
+                    left = before[i]
+                    pair[left] = left_rank = rank_of(joined[left:end])
+                    if left_rank is not None:
+                        renewed.append(left)
                 if right_rank is not None and right_rank < rank or left_rank is not None and left_rank < rank:
-                    renewed += bucket[k:]  # a merge of lower rank has come up and goes first
-                    break
-
-        ids, i = [], 0
-        while i < n:
-            ids.append(self.ranks[piece[i : after[i]]])
-            i = after[i]
-        return ids
+                    waits = opens.index(1, i + 1)  # a merge of lower rank has come up in this piece and goes first
+        return [[x for x in ids[a:b] if x is not None] for a, b in pairwise(bounds)]
 
     def encode(self, text: str) -> list[int]:
-        """Ids of a text.
-
-        Where no two blanks meet, a piece never reaches past the next space, so
-        ids are looked up for whole words with their signs; else piece by piece.
-        """
-        ids: list[int] = []
-        known = self._known
-        if "\0" in text or BLANKS_MEET(text):
-            words = self._split(text)
-        else:
-            words = text.replace(" ", "\0 ").split("\0")
-        for word in words:
-            ids += known.get(word) or self._learn(word)
-        return ids
-
-    def _learn(self, word: str) -> list[int]:
-        pieces = self._split(word)
-        if len(pieces) == 1:
-            ids = self.merge(word.encode())
-        else:
-            ids = [i for piece in pieces for i in self._known.get(piece) or self._learn(piece)]
-        if len(word) <= REMEMBERED_LENGTH:
-            if len(self._known) >= REMEMBERED_PIECES:
-                self._known.clear()
-            self._known[word] = ids
-        return ids
+        """Ids of one text."""
+        return self.encode_all([text])[0].tolist()
+
+    def encode_all(self, texts: Iterable[str]) -> list[np.ndarray]:
+        """Ids of each text. Pieces not known yet are merged together for several texts."""
+        known, found = self._known, []
+        waiting: list[list[list[int]]] = []  # of each text, the ids of its pieces, empty where they are new
+        before = len(known)
+
+        def finish() -> None:
+            new = list(islice(reversed(known), len(known) - before))
+            for piece, ids in zip(new, self.merge([piece.encode() for piece in new])):
+                known[piece] += ids
+            found.extend(np.fromiter(chain.from_iterable(pieces), np.int32) for pieces in waiting)
+            waiting.clear()
+            for piece in new:
+                if len(piece) > REMEMBERED_LENGTH:
+                    del known[piece]
+            if len(known) >= REMEMBERED_PIECES:
+                known.clear()
+
+        for text in texts:
+            waiting.append(list(map(known.__getitem__, self._split(text))))
+            if len(known) - before >= MERGED_TOGETHER:
+                finish()
+                before = len(known)
+        finish()
+        return found
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.pieces.__getitem__, ids))
@@ -153,25 +170,36 @@ def worker_bpe(rank_lines: bytes) -> ByteBpe:
     return ByteBpe.from_lines(rank_lines)
 
 
+def ids_of(texts: pa.Array, bpe: ByteBpe) -> pa.ListArray:
+    """Ids of a batch of texts. Those of the last batch are kept: Spark asks anew for each use of the ids."""
+    if bpe.last_batch is None or not bpe.last_batch[0].equals(texts):
+        bpe.last_batch = None
+        found = bpe.encode_all(text.as_py() for text in texts)
+        ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
+        bpe.last_batch = texts, pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *found]))
+    return bpe.last_batch[1]
+
+
 def encode_documents(docs: DataFrame, rank_lines: bytes) -> DataFrame:
     """``docs`` with its texts' token ids as ``ids`` (an array), in place of any such column.
 
     A null text counts as empty and has no ids. All rows and other columns stay.
     """
 
-    def encode(texts: pd.Series) -> pd.Series:
-        return texts.map(worker_bpe(rank_lines).encode)
+    def encode(texts: pa.Array) -> pa.Array:
+        return ids_of(texts, worker_bpe(rank_lines))
 
-    return docs.withColumn("ids", F.pandas_udf(encode, "array<int>")(text_or_empty()))
+    return docs.withColumn("ids", F.arrow_udf(encode, "array<int>")(text_or_empty()))
 
 
 def decode_ids(rank_lines: bytes, column: str = "ids") -> Column:
     """The bytes that an array of token ids stands for."""
 
-    def decode(ids: pd.Series) -> pd.Series:
-        return ids.map(worker_bpe(rank_lines).decode)
+    def decode(ids: pa.Array) -> pa.Array:
+        decode_text, values = worker_bpe(rank_lines).decode, ids.values.to_numpy()
+        return pa.array((decode_text(values[a:b].tolist()) for a, b in pairwise(ids.offsets.to_pylist())), pa.binary())
 
-    return F.pandas_udf(decode, "binary")(column)
+    return F.arrow_udf(decode, "binary")(column)
 
 
 def read_ranks(folder: str | None = None) -> bytes:

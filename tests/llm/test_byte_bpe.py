@@ -1,11 +1,12 @@
 """Byte-level BPE: the same ids as the tiktoken library, exact round trips."""
 
+import pyarrow as pa
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from rfmkit.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, decode_ids, encode_documents, read_ranks
+from rfmkit.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, decode_ids, encode_documents, ids_of, read_ranks
 
 RANKS = read_ranks()
 OWN = ByteBpe.from_lines(RANKS)
@@ -41,3 +42,19 @@ def test_documents_round_trip(spark):
     assert [r.back for r in got] == [t or "" for _, t in rows]
     assert [r.ids for r in got] == [LIBRARY.encode_ordinary(t or "") for _, t in rows]
     assert encode_documents(docs.where(F.lit(False)), RANKS).count() == 0
+
+
+def test_a_batch_is_encoded_once_however_often_its_ids_are_used(monkeypatch):
+    calls = []
+    monkeypatch.setattr(OWN, "encode_all", lambda texts: calls.append(1) or ByteBpe.encode_all(OWN, texts))
+    for _ in range(2):
+        assert ids_of(pa.array(["Hello there", ""]), OWN).to_pylist() == [LIBRARY.encode_ordinary("Hello there"), []]
+    assert len(calls) == 1
+
+
+def test_a_lower_merge_in_one_piece_leaves_the_others_in_order():
+    letters = {bytes([c]): i for i, c in enumerate(b" abc")}
+    ranks = letters | {b"abc": 4, b"ab": 5, b"abcab": 6, b" a": 7}
+    library = tiktoken.Encoding("odd", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}, explicit_n_vocab=8)
+    texts = ["ababcabab abab", "", "abcabab", "cab ab abc", "ababcabab"]
+    assert [ids.tolist() for ids in ByteBpe(ranks).encode_all(texts)] == [library.encode_ordinary(t) for t in texts]

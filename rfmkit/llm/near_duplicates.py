@@ -8,10 +8,11 @@ they share shingles. Bands of registers name candidate pairs, the registers'
 joint likelihood estimates a pair's similarity, and the sets decide.
 
 Documents with equal sets count as one throughout. In a bucket of candidates each
-set is first compared with one of them, which links most groups of near copies with
-one comparison a member. Only sets that are still apart are then compared with the
-rest of their bucket, and of those pairs only the ones that can still be alike: two
-sets share at most what both share with the first one, and what neither has alone.
+set is first compared with the *centre*, the one that shares its buckets with the
+most others, which links most groups of near copies with one comparison a member.
+Sets that are still apart may be alike among themselves. Each is then told by where
+it differs from the centre: two sets are alike only if they share many of these
+differences, and so at least one of the rarest, which few others have.
 """
 
 from __future__ import annotations
@@ -22,9 +23,9 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import ArrayType, DoubleType, LongType
 
 from rfmkit.llm.corpus import read_table
 from rfmkit.session import checkpoint_dir
@@ -42,7 +43,6 @@ REMEMBERED_WORDS = 1_000_000
 
 SKETCH_SCHEMA = "doc_id long, text_hash long, n_shingles long, digest binary, registers binary"
 SET_SCHEMA = "digest binary, shingles binary"
-SHINGLE_SCHEMA = "owner binary, shingle long"
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -116,11 +116,11 @@ def _full_sets(width: int):
     return run
 
 
-def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for digest, shingles in zip(batch["digest"], batch["shingles"]):
-            values = np.frombuffer(shingles.as_py(), np.int64)
-            yield pa.record_batch({"owner": pa.repeat(pa.scalar(digest.as_py(), pa.binary()), len(values)), "shingle": pa.array(values)})
+@F.pandas_udf(ArrayType(LongType()))
+def differences(x: pd.Series, y: pd.Series) -> pd.Series:
+    """The shingles that only one of two sets has."""
+    sets = zip(x, y)
+    return pd.Series([np.setxor1d(np.frombuffer(p, np.int64), np.frombuffer(q, np.int64), assume_unique=True) for p, q in sets], dtype=object)
 
 
 @F.pandas_udf(DoubleType())
@@ -147,8 +147,8 @@ def estimate(a: pd.Series, b: pd.Series, n_a: pd.Series, n_b: pd.Series) -> pd.S
     return pd.Series(grid[likelihood.argmax(axis=0), 0])
 
 
-def _compared(pairs: DataFrame, sketches: DataFrame, full: DataFrame, percent: int) -> DataFrame:
-    """Distinct ``pairs`` (``a``, ``b``) of set digests that look alike, with ``n_common`` and ``linked``."""
+def _alike(pairs: DataFrame, sketches: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """Those of the distinct ``pairs`` (``a``, ``b``) of set digests whose similarity is ``percent`` or more."""
 
     @F.pandas_udf("long")
     def common(x: pd.Series, y: pd.Series) -> pd.Series:
@@ -159,63 +159,79 @@ def _compared(pairs: DataFrame, sketches: DataFrame, full: DataFrame, percent: i
     sized = sketched.where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
     likely = sized.where(estimate("r_a", "r_b", "n_a", "n_b") >= percent / 100 - ESTIMATE_MARGIN).select("a", "b", "n_a", "n_b")
     counted = likely.join(full.toDF("a", "x"), "a").join(full.toDF("b", "y"), "b").withColumn("n_common", common("x", "y"))
-    return counted.select("a", "b", "n_common", _alike(F.col("n_common"), F.col("n_a"), F.col("n_b"), percent).alias("linked"))
+    return counted.where(F.col("n_common") * 100 >= (F.col("n_a") + F.col("n_b") - F.col("n_common")) * percent).select("a", "b")
 
 
-def _alike(n_common: Column, n_a: Column, n_b: Column, percent: int) -> Column:
-    return n_common * 100 >= (n_a + n_b - n_common) * percent
-
-
-def _links(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
-    """Pairs ``(a, b)`` of set digests that link all sets whose similarity is ``percent`` or more."""
+def _buckets(sets: DataFrame) -> DataFrame:
+    """Each ``bucket`` of two sets or more with its ``digest``s, their number ``size`` and the ``centre`` among them."""
     size = 2 * BAND_REGISTERS
     bands = F.transform(
         F.sequence(F.lit(0), F.lit(BANDS - 1)),
         lambda i: F.xxhash64(i, F.substring(F.col("registers"), i * size + 1, F.lit(size))),
     )
     placed = sets.select("digest", F.explode(bands).alias("bucket"))
-    first = placed.groupBy("bucket").agg(F.min("digest").alias("first"), F.max("digest").alias("last")).where("first < last")
-    shared = placed.join(first.select("bucket", "first"), "bucket").checkpoint()
+    sizes = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    shared = placed.join(sizes, "bucket").checkpoint()
+    company = shared.groupBy("digest").agg(F.sum("size").alias("company"))
+    centres = shared.join(company, "digest").groupBy("bucket").agg(F.max(F.struct("company", "digest")).alias("most"))
+    return shared.join(centres.select("bucket", F.col("most.digest").alias("centre")), "bucket").checkpoint()
+
+
+def _pairs_apart(members: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) that link all ``members`` of one ``centre`` that are alike but not of one group.
+
+    ``members`` have a ``digest``, their group ``own`` and the centre's group ``main``.
+    Sets of ``n`` and ``m`` shingles are alike if they differ in at most
+    ``(n + m) * (100 - percent) / (100 + percent)``. They differ in what either has
+    in ``unlike``, its differences from the centre, and the other has not.
+    """
+    more, less = 100 + percent, 100 - percent
+    both = members.join(full.toDF("centre", "x"), "centre").join(full.toDF("digest", "y"), "digest")
+    told = both.select("centre", "digest", "own", "main", (F.length("y") / 8).cast("long").alias("n"), differences("x", "y").alias("unlike"))
+    told = told.withColumn("n_unlike", F.size("unlike").cast("long")).checkpoint()
+
+    # Sets so near the centre that they are alike whatever they share: all such pairs meet in the nearest set.
+    gap = F.col("n_unlike") * more - F.col("n") * less
+    nearest = told.groupBy("centre").agg(F.min(F.struct(gap.alias("gap"), "digest", "own")).alias("nearest"))
+    close = told.join(nearest, "centre").where((gap + F.col("nearest.gap") <= 0) & (F.col("own") != F.col("nearest.own")))
+
+    # Others share a difference. The rarest one they share has a low place in both, as many must follow it.
+    items = told.withColumn("item", F.explode("unlike")).drop("unlike")
+    holders = items.groupBy("centre", "item").agg(F.count(F.lit(1)).alias("holders"))
+    rarest = Window.partitionBy("centre", "digest").orderBy("holders", "item")
+    ranked = items.join(holders, ["centre", "item"]).withColumn("place", F.row_number().over(rarest) - 1)
+    ranked = ranked.where((F.col("holders") > 1) & (F.col("place") * percent <= F.col("n") * less)).checkpoint()
+    x, y = ranked.where("own <> main").alias("x"), ranked.alias("y")
+    spare = (F.col("x.n") + F.col("y.n")) * less
+    ahead = (F.col("x.n_unlike") - F.col("y.n_unlike")) * more
+    shared = x.join(
+        y,
+        (F.col("x.centre") == F.col("y.centre")) & (F.col("x.item") == F.col("y.item")) & (F.col("x.own") != F.col("y.own"))
+        & ((F.col("y.own") == F.col("y.main")) | (F.col("x.digest") < F.col("y.digest")))
+        & (F.col("x.place") * 2 * more <= spare + ahead) & (F.col("y.place") * 2 * more <= spare - ahead),
+    )
+    found = close.select("digest", "nearest.digest").union(shared.select("x.digest", "y.digest")).toDF("p", "q")
+    return found.select(F.least("p", "q").alias("a"), F.greatest("p", "q").alias("b")).distinct()
 
+
+def _links(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of set digests that link all sets whose similarity is ``percent`` or more."""
+    shared = _buckets(sets)
     wanted = sets.join(shared.select("digest").distinct(), "digest").select("digest", "source.*")
     texts = docs.join(wanted.withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"}), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")))
     full = texts.select("digest", "text").mapInArrow(_full_sets(width), SET_SCHEMA).dropDuplicates(["digest"]).checkpoint()
     sketches = sets.select("digest", "n_shingles", "registers")
 
-    near_first = shared.where("digest <> first").select(F.col("first").alias("a"), F.col("digest").alias("b")).distinct()
-    stars = _compared(near_first, sketches, full, percent).checkpoint()
-    links = stars.where("linked").select("a", "b")
+    near_centre = shared.where("digest <> centre").select(F.col("centre").alias("a"), F.col("digest").alias("b")).distinct()
+    links = _alike(near_centre, sketches, full, percent).checkpoint()
 
     nodes = shared.select(F.col("digest").alias("node"), F.col("digest").alias("label")).distinct()
     group = connected(links, nodes).checkpoint()
-    grouped = shared.join(group.toDF("digest", "own"), "digest").join(group.toDF("first", "main"), "first").checkpoint()
+    others = shared.where("size > 2 and digest <> centre")
+    grouped = others.join(group.toDF("digest", "own"), "digest").join(group.toDF("centre", "main"), "centre").checkpoint()
     open_buckets = grouped.where("own <> main").select("bucket").distinct()
-
-    holders = full.mapInArrow(_shingle_rows, SHINGLE_SCHEMA).groupBy("shingle").agg(F.min("owner").alias("digest"), F.count(F.lit(1)).alias("n"))
-    alone = holders.where("n = 1").groupBy("digest").agg(F.count(F.lit(1)).alias("n_alone"))
-    details = sets.select("digest", F.col("n_shingles").alias("n"), bands.alias("buckets")).join(alone, "digest", "left")
-    with_first = stars.select(F.col("a").alias("first"), F.col("b").alias("digest"), "n_common")
-    member = grouped.join(open_buckets, "bucket", "left_semi").join(with_first, ["first", "digest"], "left").join(details, "digest")
-    # What a set has in common with any other: the part that the first one has, and the rest; null where not counted.
-    others = F.col("n") - F.coalesce("n_alone", F.lit(0))
-    inside = F.when(F.col("digest") == F.col("first"), F.col("n")).otherwise(F.col("n_common"))
-    outside = F.when(inside.isNotNull(), F.greatest(others - inside, F.lit(0)))
-    bounds = [others.alias("others"), inside.alias("inside"), outside.alias("outside")]
-    member = member.select("bucket", "digest", "own", "main", "n", "buckets", *bounds).checkpoint()
-
-    x, y = member.where("own <> main").alias("x"), member.alias("y")
-    inner, outer = (F.least(f"x.{part}", f"y.{part}") for part in ("inside", "outside"))  # least() passes over nulls
-    most = F.least("x.others", "y.others", inner + outer)
-    once = (F.col("y.own") == F.col("y.main")) | (F.col("x.digest") < F.col("y.digest"))
-    # A pair that shares several buckets is taken in the first of them.
-    same = F.filter(F.arrays_zip(F.col("x.buckets").alias("p"), F.col("y.buckets").alias("q")), lambda z: z["p"] == z["q"])
-    joined = x.join(
-        y,
-        (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.own") != F.col("y.own")) & once
-        & _alike(most, F.col("x.n"), F.col("y.n"), percent) & (F.get(same, F.lit(0))["p"] == F.col("x.bucket")),
-    )
-    rest = joined.select(F.least("x.digest", "y.digest").alias("a"), F.greatest("x.digest", "y.digest").alias("b")).distinct()
-    return links.union(_compared(rest, sketches, full, percent).where("linked").select("a", "b"))
+    members = grouped.join(open_buckets, "bucket", "left_semi").select("centre", "digest", "own", "main").distinct()
+    return links.union(_alike(_pairs_apart(members, full, percent), sketches, full, percent))
 
 
 def connected(links: DataFrame, nodes: DataFrame) -> DataFrame:

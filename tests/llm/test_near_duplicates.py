@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from rfmkit.llm import near_duplicates as module
 from rfmkit.llm.near_duplicates import estimate, near_duplicates, set_sketch
 
 
@@ -45,6 +46,29 @@ def test_components_match_brute_force(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_loose_copies_are_compared_with_few_others(spark, monkeypatch):
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(60)]
+    base, rows = rng.choices(words, k=160), []
+    for doc in range(240):  # made-up copies, many of them just too far from the first text and from each other
+        text = list(base)
+        for _ in range(rng.randint(1, 12)):
+            text[rng.randrange(len(text))] = rng.choice(words)
+        rows.append((doc, " ".join(text)))
+    compared = []
+
+    def counted(pairs, *rest, alike=module._alike):
+        compared.append(pairs.count())
+        return alike(pairs, *rest)
+
+    monkeypatch.setattr(module, "_alike", counted)
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    expected = brute_force(rows)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == expected
+    assert len({label for _, label in expected.values()}) > 50
+    assert sum(compared) < 10 * len(rows)
+
+
 @pytest.mark.parametrize("rows", [[], [(None, "a b c d")], [(1, "x y z"), (1, "x y z"), (None, "x y z"), (2, None)]])
 def test_odd_rows(spark, rows):
     got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()

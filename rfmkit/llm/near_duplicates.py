@@ -196,17 +196,20 @@ def _pairs_apart(members: DataFrame, full: DataFrame, percent: int) -> DataFrame
     close = told.join(nearest, "centre").where((gap + F.col("nearest.gap") <= 0) & (F.col("own") != F.col("nearest.own")))
 
     # Others share a difference. The rarest one they share has a low place in both, as many must follow it.
-    items = told.withColumn("item", F.explode("unlike")).drop("unlike")
-    holders = items.groupBy("centre", "item").agg(F.count(F.lit(1)).alias("holders"))
-    rarest = Window.partitionBy("centre", "digest").orderBy("holders", "item")
-    ranked = items.join(holders, ["centre", "item"]).withColumn("place", F.row_number().over(rarest) - 1)
-    ranked = ranked.where((F.col("holders") > 1) & (F.col("place") * percent <= F.col("n") * less)).checkpoint()
+    # Their rows are many, so short hashes stand for the set and for the difference, each together with the centre.
+    told = told.withColumn("member", F.xxhash64("centre", "digest"))
+    items = told.select("member", "centre", F.explode("unlike").alias("item")).select("member", F.xxhash64("centre", "item").alias("item"))
+    holders = items.groupBy("item").agg(F.count(F.lit(1)).alias("holders"))
+    rarest = Window.partitionBy("member").orderBy("holders", "item")
+    places = items.join(holders, "item").withColumn("place", F.row_number().over(rarest) - 1).where("holders > 1").drop("holders")
+    ranked = places.join(told.drop("unlike"), "member").where(F.col("place") * percent <= F.col("n") * less)
+    ranked = ranked.select("item", "place", "digest", "own", "main", "n", "n_unlike").checkpoint()
     x, y = ranked.where("own <> main").alias("x"), ranked.alias("y")
     spare = (F.col("x.n") + F.col("y.n")) * less
     ahead = (F.col("x.n_unlike") - F.col("y.n_unlike")) * more
     shared = x.join(
         y,
-        (F.col("x.centre") == F.col("y.centre")) & (F.col("x.item") == F.col("y.item")) & (F.col("x.own") != F.col("y.own"))
+        (F.col("x.item") == F.col("y.item")) & (F.col("x.own") != F.col("y.own"))
         & ((F.col("y.own") == F.col("y.main")) | (F.col("x.digest") < F.col("y.digest")))
         & (F.col("x.place") * 2 * more <= spare + ahead) & (F.col("y.place") * 2 * more <= spare - ahead),
     )

@@ -11,8 +11,8 @@ Documents with equal sets count as one throughout. In a bucket of candidates eac
 set is first compared with the *centre*, the one that shares its buckets with the
 most others, which links most groups of near copies with one comparison a member.
 Sets that are still apart may be alike among themselves. Each is then told by where
-it differs from the centre: two sets are alike only if they share many of these
-differences, and so at least one of the rarest, which few others have.
+it differs from what most sets around its centre have: two sets are alike only if they
+share many of these differences, and so at least one of the rarest, which few others have.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType
 
 from rfmkit.llm.corpus import read_table
 from rfmkit.session import checkpoint_dir
@@ -39,6 +39,12 @@ BASE = 1.02
 #: A pair is confirmed on full sets if its estimate is at most so far below the threshold.
 ESTIMATE_MARGIN = 0.2
 
+#: Sets, at most, that tell what most sets of a group have. Others only cost more comparisons, the links are the same.
+ASKED = 32
+
+#: Rounds that join sets to their centres' groups before the rest is compared.
+FIRST_ROUNDS = 2
+
 REMEMBERED_WORDS = 1_000_000
 
 SKETCH_SCHEMA = "doc_id long, text_hash long, n_shingles long, digest binary, registers binary"
@@ -123,6 +129,17 @@ def differences(x: pd.Series, y: pd.Series) -> pd.Series:
     return pd.Series([np.setxor1d(np.frombuffer(p, np.int64), np.frombuffer(q, np.int64), assume_unique=True) for p, q in sets], dtype=object)
 
 
+@F.pandas_udf(BinaryType())
+def usual(groups: pd.Series) -> pd.Series:
+    """The shingles that more than half of a few sets have."""
+
+    def most(sets: np.ndarray) -> bytes:
+        shingles, n = np.unique(np.concatenate([np.frombuffer(s, np.uint64) for s in sets]), return_counts=True)
+        return shingles[2 * n > len(sets)].tobytes()
+
+    return pd.Series([most(sets) for sets in groups], dtype=object)
+
+
 @F.pandas_udf(DoubleType())
 def estimate(a: pd.Series, b: pd.Series, n_a: pd.Series, n_b: pd.Series) -> pd.Series:
     """Jaccard similarity that makes two sketches' registers likeliest, given the set sizes.
@@ -147,19 +164,24 @@ def estimate(a: pd.Series, b: pd.Series, n_a: pd.Series, n_b: pd.Series) -> pd.S
     return pd.Series(grid[likelihood.argmax(axis=0), 0])
 
 
-def _alike(pairs: DataFrame, sketches: DataFrame, full: DataFrame, percent: int) -> DataFrame:
-    """Those of the distinct ``pairs`` (``a``, ``b``) of set digests whose similarity is ``percent`` or more."""
+def _alike(pairs: DataFrame, full: DataFrame, percent: int, sketches: DataFrame | None = None) -> DataFrame:
+    """Those of the distinct ``pairs`` (``a``, ``b``) of set digests whose similarity is ``percent`` or more.
+
+    With ``sketches``, full sets are fetched only for pairs that these find likely.
+    """
 
     @F.pandas_udf("long")
     def common(x: pd.Series, y: pd.Series) -> pd.Series:
         sets = zip(x, y)
         return pd.Series([len(np.intersect1d(np.frombuffer(p, np.uint64), np.frombuffer(q, np.uint64), assume_unique=True)) for p, q in sets], dtype="int64")
 
-    sketched = pairs.join(sketches.toDF("a", "n_a", "r_a"), "a").join(sketches.toDF("b", "n_b", "r_b"), "b")
-    sized = sketched.where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-    likely = sized.where(estimate("r_a", "r_b", "n_a", "n_b") >= percent / 100 - ESTIMATE_MARGIN).select("a", "b", "n_a", "n_b")
-    counted = likely.join(full.toDF("a", "x"), "a").join(full.toDF("b", "y"), "b").withColumn("n_common", common("x", "y"))
-    return counted.where(F.col("n_common") * 100 >= (F.col("n_a") + F.col("n_b") - F.col("n_common")) * percent).select("a", "b")
+    if sketches is not None:
+        sketched = pairs.join(sketches.toDF("a", "n_a", "r_a"), "a").join(sketches.toDF("b", "n_b", "r_b"), "b")
+        sized = sketched.where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
+        pairs = sized.where(estimate("r_a", "r_b", "n_a", "n_b") >= percent / 100 - ESTIMATE_MARGIN).select("a", "b")
+    counted = pairs.join(full.toDF("a", "x"), "a").join(full.toDF("b", "y"), "b")
+    counted = counted.select("a", "b", ((F.length("x") + F.length("y")) / 8).cast("long").alias("n"), common("x", "y").alias("n_common"))
+    return counted.where(F.col("n_common") * 100 >= (F.col("n") - F.col("n_common")) * percent).select("a", "b")
 
 
 def _buckets(sets: DataFrame) -> DataFrame:
@@ -178,32 +200,37 @@ def _buckets(sets: DataFrame) -> DataFrame:
 
 
 def _pairs_apart(members: DataFrame, full: DataFrame, percent: int) -> DataFrame:
-    """Pairs (``a``, ``b``) that link all ``members`` of one ``centre`` that are alike but not of one group.
+    """Pairs (``a``, ``b``) that link all ``members`` around one ``main`` group that are alike but not of one group.
 
-    ``members`` have a ``digest``, their group ``own`` and the centre's group ``main``.
-    Sets of ``n`` and ``m`` shingles are alike if they differ in at most
-    ``(n + m) * (100 - percent) / (100 + percent)``. They differ in what either has
-    in ``unlike``, its differences from the centre, and the other has not.
+    ``members`` have a ``digest`` and their group ``own``. Sets of ``n`` and ``m``
+    shingles are alike if they differ in at most ``(n + m) * (100 - percent) / (100 + percent)``.
+    They differ in what either has in ``unlike``, its differences from the usual set
+    around ``main``, and the other has not.
     """
     more, less = 100 + percent, 100 - percent
-    both = members.join(full.toDF("centre", "x"), "centre").join(full.toDF("digest", "y"), "digest")
-    told = both.select("centre", "digest", "own", "main", (F.length("y") / 8).cast("long").alias("n"), differences("x", "y").alias("unlike"))
+    asked = members.groupBy("main", F.pmod(F.hash("digest"), F.lit(ASKED))).agg(F.min("digest").alias("digest"))
+    models = asked.join(full, "digest").groupBy("main").agg(F.collect_list("shingles").alias("sets")).select("main", usual("sets").alias("x"))
+    both = members.join(models, "main").join(full.toDF("digest", "y"), "digest")
+    told = both.select("main", "digest", "own", (F.length("y") / 8).cast("long").alias("n"), differences("x", "y").alias("unlike"))
     told = told.withColumn("n_unlike", F.size("unlike").cast("long")).checkpoint()
 
-    # Sets so near the centre that they are alike whatever they share: all such pairs meet in the nearest set.
+    # Sets so near the usual one that they are alike whatever they share: all such pairs meet in the nearest set.
     gap = F.col("n_unlike") * more - F.col("n") * less
-    nearest = told.groupBy("centre").agg(F.min(F.struct(gap.alias("gap"), "digest", "own")).alias("nearest"))
-    close = told.join(nearest, "centre").where((gap + F.col("nearest.gap") <= 0) & (F.col("own") != F.col("nearest.own")))
+    nearest = told.groupBy("main").agg(F.min(F.struct(gap.alias("gap"), "digest", "own")).alias("nearest"))
+    close = told.join(nearest, "main").where((gap + F.col("nearest.gap") <= 0) & (F.col("own") != F.col("nearest.own")))
 
     # Others share a difference. The rarest one they share has a low place in both, as many must follow it.
-    # Their rows are many, so short hashes stand for the set and for the difference, each together with the centre.
-    told = told.withColumn("member", F.xxhash64("centre", "digest"))
-    items = told.select("member", "centre", F.explode("unlike").alias("item")).select("member", F.xxhash64("centre", "item").alias("item"))
-    holders = items.groupBy("item").agg(F.count(F.lit(1)).alias("holders"))
-    rarest = Window.partitionBy("member").orderBy("holders", "item")
-    places = items.join(holders, "item").withColumn("place", F.row_number().over(rarest) - 1).where("holders > 1").drop("holders")
-    ranked = places.join(told.drop("unlike"), "member").where(F.col("place") * percent <= F.col("n") * less)
-    ranked = ranked.select("item", "place", "digest", "own", "main", "n", "n_unlike").checkpoint()
+    # Their rows are many, so short hashes stand for the set and for the difference, each together with the group.
+    # Differences of one set alone come first in its order; they are counted, not kept.
+    told = told.withColumn("member", F.xxhash64("main", "digest"))
+    items = told.select("member", "main", F.explode("unlike").alias("item")).select("member", F.xxhash64("main", "item").alias("item"))
+    holders = items.groupBy("item").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    own_items = Window.partitionBy("member")
+    places = items.join(holders, "item").select(
+        "member", "item", (F.row_number().over(own_items.orderBy("holders", "item")) - 1 - F.count(F.lit(1)).over(own_items)).alias("from_last")
+    )
+    ranked = places.join(told.drop("unlike"), "member").withColumn("place", F.col("n_unlike") + F.col("from_last"))
+    ranked = ranked.where(F.col("place") * percent <= F.col("n") * less).select("item", "place", "digest", "own", "main", "n", "n_unlike").checkpoint()
     x, y = ranked.where("own <> main").alias("x"), ranked.alias("y")
     spare = (F.col("x.n") + F.col("y.n")) * less
     ahead = (F.col("x.n_unlike") - F.col("y.n_unlike")) * more
@@ -217,48 +244,49 @@ def _pairs_apart(members: DataFrame, full: DataFrame, percent: int) -> DataFrame
     return found.select(F.least("p", "q").alias("a"), F.greatest("p", "q").alias("b")).distinct()
 
 
-def _links(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
-    """Pairs ``(a, b)`` of set digests that link all sets whose similarity is ``percent`` or more."""
+def _components(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
+    """Each set (``node``) with the least ``label`` of those linked with it by a similarity of ``percent`` or more."""
     shared = _buckets(sets)
-    wanted = sets.join(shared.select("digest").distinct(), "digest").select("digest", "source.*")
-    texts = docs.join(wanted.withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"}), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")))
+    wanted = sets.join(shared.select("digest").distinct(), "digest")
+    sources = wanted.select("digest", F.col("source.doc_id").alias("_id"), F.col("source.text_hash").alias("_hash"))
+    texts = docs.join(sources, (F.col("doc_id") == F.col("_id")) & (F.col("text_hash") == F.col("_hash")))
     full = texts.select("digest", "text").mapInArrow(_full_sets(width), SET_SCHEMA).dropDuplicates(["digest"]).checkpoint()
     sketches = sets.select("digest", "n_shingles", "registers")
 
     near_centre = shared.where("digest <> centre").select(F.col("centre").alias("a"), F.col("digest").alias("b")).distinct()
-    links = _alike(near_centre, sketches, full, percent).checkpoint()
+    links = _alike(near_centre, full, percent, sketches).checkpoint()
 
-    nodes = shared.select(F.col("digest").alias("node"), F.col("digest").alias("label")).distinct()
-    group = connected(links, nodes).checkpoint()
+    group = connected(links, sets.select(F.col("digest").alias("node"), "label"), FIRST_ROUNDS).checkpoint()
     others = shared.where("size > 2 and digest <> centre")
-    grouped = others.join(group.toDF("digest", "own"), "digest").join(group.toDF("centre", "main"), "centre").checkpoint()
+    grouped = others.join(group.toDF("digest", "own"), "digest").join(group.toDF("centre", "main"), "centre").select("bucket", "digest", "own", "main").checkpoint()
     open_buckets = grouped.where("own <> main").select("bucket").distinct()
-    members = grouped.join(open_buckets, "bucket", "left_semi").select("centre", "digest", "own", "main").distinct()
-    return links.union(_alike(_pairs_apart(members, full, percent), sketches, full, percent))
+    members = grouped.join(open_buckets, "bucket", "left_semi").select("main", "digest", "own").distinct()
+    return connected(links.union(_alike(_pairs_apart(members, full, percent), full, percent)), group)
 
 
-def connected(links: DataFrame, nodes: DataFrame) -> DataFrame:
+def connected(links: DataFrame, nodes: DataFrame, rounds: int | None = None) -> DataFrame:
     """``nodes`` (``node``, ``label``) with the least label reachable over ``links`` (``a``, ``b``).
 
-    Each round, nodes take their neighbours' least label, then the label that the
-    node behind their own label has; rounds end when nothing changes.
+    Nodes of equal label count as linked. Each round, nodes take their neighbours'
+    least label, then the least that nodes first labelled so have; rounds end when
+    nothing changes. After ``rounds`` rounds, if given, labels are reachable but may not be the least.
     """
-    both = links.union(links.select("b", "a")).toDF("node", "other").checkpoint()
-    touched = nodes.join(both.select("node").distinct(), "node").checkpoint()
-    state = touched
+    ends = [F.struct(F.col(x).alias("node"), F.col(y).alias("other")) for x in "ab" for y in "ab"]  # each node is its own neighbour too
+    both = links.select(F.inline(F.array(*ends))).distinct().join(nodes.withColumnRenamed("label", "first"), "node").checkpoint()
+    state = both.where("node = other").select("node", F.col("first").alias("label"))
+    done = 0
     while True:
-        seen = both.join(state.select(F.col("node").alias("other"), F.col("label").alias("near")), "other")
-        least = seen.groupBy("node").agg(F.min("near").alias("near"))
-        step = state.join(least, "node").select("node", F.least("label", "near").alias("label"), F.col("label").alias("old"))
-        owner = touched.select(F.col("label").alias("first"), F.col("node").alias("owner"))
-        jump = step.join(owner, step["label"] == owner["first"]).select(step["node"], "owner", "old", "label")
-        ahead = step.select(F.col("node").alias("owner"), F.col("label").alias("ahead"))
-        new = jump.join(ahead, "owner").select("node", F.least("label", "ahead").alias("label"), "old").checkpoint()
-        if new.where("label <> old").isEmpty():
+        seen = both.join(state.toDF("other", "near"), "other").groupBy("node")
+        old = F.max(F.when(F.col("node") == F.col("other"), F.col("near")))
+        step = seen.agg(F.min("first").alias("first"), F.min("near").alias("label"), old.alias("old"))
+        ahead = step.groupBy(F.col("first").alias("label")).agg(F.min("label").alias("ahead"))
+        new = step.join(ahead, "label").select("node", "first", F.least("label", "ahead").alias("label"), "old").checkpoint()
+        done += 1
+        if done == rounds or new.where("label <> old").isEmpty():
             break
         state = new.select("node", "label")
-    final = state.toDF("node", "least")
-    return nodes.join(final, "node", "left").select("node", F.coalesce("least", "label").alias("label"))
+    least = new.groupBy(F.col("first").alias("label")).agg(F.min("label").alias("least"))
+    return nodes.join(least, "label", "left").select("node", F.coalesce("least", "label").alias("label"))
 
 
 def near_duplicates(docs: DataFrame, width: int = 3, percent: int = 85) -> DataFrame:
@@ -277,9 +305,9 @@ def near_duplicates(docs: DataFrame, width: int = 3, percent: int = 85) -> DataF
     sketched = texts.mapInArrow(_sketches(width), SKETCH_SCHEMA).checkpoint()
     members = sketched.select("doc_id", "n_shingles", "digest")
     source = F.min(F.struct("doc_id", "text_hash")).alias("source")
-    sets = sketched.where("digest is not null").groupBy("digest").agg(F.min("n_shingles").alias("n_shingles"), F.min("registers").alias("registers"), source).checkpoint()
-    nodes = members.where("digest is not null and doc_id is not null").groupBy(F.col("digest").alias("node")).agg(F.min("doc_id").alias("label"))
-    labels = connected(_links(texts, sets, width, percent), nodes).toDF("digest", "least")
+    known = sketched.where("digest is not null and doc_id is not null").groupBy("digest")
+    sets = known.agg(F.min("n_shingles").alias("n_shingles"), F.min("registers").alias("registers"), F.min("doc_id").alias("label"), source).checkpoint()
+    labels = _components(texts, sets, width, percent).toDF("digest", "least")
     component = F.coalesce("least", "doc_id")
     return members.join(labels, "digest", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")

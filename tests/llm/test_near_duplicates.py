@@ -69,6 +69,23 @@ def test_loose_copies_are_compared_with_few_others(spark, monkeypatch):
     assert sum(compared) < 10 * len(rows)
 
 
+def test_usual_set_of_copies_is_that_of_their_origin():
+    base = [f"w{i}" for i in range(200)]
+    shingles, copies = module._shingler(3), []
+    for doc in range(20):  # made-up copies, each with edits of its own
+        text = list(base)
+        text[doc * 9] = text[doc * 9 + 5] = f"x{doc}"
+        copies.append(shingles(" ".join(text)).tobytes())
+    assert module.usual.func(pd.Series([copies]))[0] == shingles(" ".join(base)).tobytes()
+
+
+def test_rows_that_share_an_id_share_a_component(spark):
+    long = " ".join(f"w{i}" for i in range(60))
+    rows = [(3, long), (5, long + " end"), (5, "another text"), (7, "another text"), (9, "a third one")]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in got) == [(3, 3), (5, 3), (5, 3), (7, 3), (9, 9)]
+
+
 @pytest.mark.parametrize("rows", [[], [(None, "a b c d")], [(1, "x y z"), (1, "x y z"), (None, "x y z"), (2, None)]])
 def test_odd_rows(spark, rows):
     got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()

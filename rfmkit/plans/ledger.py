invoice_totals: bring invoices together once, before grouping their lines

Symptom: invoice_totals spilled 3,791 MB to disk over a ledger of 67 million lines (0.8 GB of Parquet) and shuffled 3,707 MB.
Evidence: To count products, Spark grouped lines by invoice and product while it read each file. Nearly every line made a group of its own, so a task held up to 671 MB; the groups were then shuffled twice.
Fix: Lines are first dealt out by invoice into parts that follow the number of lines, and each invoice is totalled where it lies. The number of lines comes from the files' footers, in one more pass that reads no column.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 898 -> 558 s, shuffle 4.19 -> 1.50 GB, spill 1.69 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 39 -> 11 s, peak JVM execution memory of a task 872 -> 239 MB; at 6 GB of input CPU 3997 -> 2085 s, shuffle 27.83 -> 9.22 GB, spill 11.18 -> 0.00 GB, read 2.49 -> 2.49 GB, longest task 36 -> 14 s, peak JVM execution memory of a task 738 -> 755 MB; with hot keys, at 1 GB of input CPU 736 -> 483 s, shuffle 3.87 -> 1.48 GB, spill 0.66 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 29 -> 8 s, peak JVM execution memory of a task 705 -> 239 MB.

@@ -18,7 +18,7 @@ from rfmkit.sources.ledger import LEDGER_COLUMNS
 MICROS_PER_HOUR = 3_600_000_000
 LATE_AFTER_MICROS = 24 * MICROS_PER_HOUR
 
-#: Lines that one task compares at a time when it looks for copies.
+#: Lines that one task groups at a time when nearly every line makes a group of its own.
 LINES_PER_PART = 200_000
 
 #: Parts that lines are dealt out to, at most. Up to so many, Spark writes each line to its part's
@@ -55,15 +55,19 @@ def is_late(start="invoice_ts", end="ingested_at") -> Column:
     return F.coalesce(delay_micros(start, end) >= LATE_AFTER_MICROS, F.lit(False))
 
 
-def copies_together(ledger: DataFrame) -> DataFrame:
-    """The ledger's lines in parts of about ``LINES_PER_PART``, with all copies of a line in one part.
+def in_parts(ledger: DataFrame, *columns: str) -> DataFrame:
+    """The ledger's lines in parts of about ``LINES_PER_PART``, with lines equal in ``columns`` in one part.
 
-    Nearly all lines are distinct, so grouping them before they are dealt out would only fill
-    memory with a whole file's lines. The number of parts follows the number of lines up to
-    ``MOST_PARTS``; in larger ledgers the parts grow, by about 0.6 GB of memory for a million lines.
+    For groups so small that grouping lines before they are dealt out would only fill memory with
+    a whole file's lines. The number of parts follows the number of lines up to ``MOST_PARTS``; in
+    larger ledgers the parts grow, by about 0.6 GB of memory for a million lines.
     """
-    lines = ledger.select(*LEDGER_COLUMNS)
-    return lines.repartition(min(lines.count() // LINES_PER_PART + 1, MOST_PARTS), *LEDGER_COLUMNS)
+    return ledger.repartition(min(ledger.count() // LINES_PER_PART + 1, MOST_PARTS), *columns)
+
+
+def copies_together(ledger: DataFrame) -> DataFrame:
+    """The ledger's lines in parts of bounded size, with all copies of a line in one part."""
+    return in_parts(ledger.select(*LEDGER_COLUMNS), *LEDGER_COLUMNS)
 
 
 def copy_counts(ledger: DataFrame) -> DataFrame:
@@ -126,9 +130,15 @@ def invoice_kind() -> Column:
 
 
 def invoice_totals(ledger: DataFrame) -> DataFrame:
-    """One row per invoice number: buyer, time, kind, lines, units, products and net amount."""
+    """One row per invoice number: buyer, time, kind, lines, units, products and net amount.
+
+    Products are counted from one group per invoice and product, nearly as many as there are
+    lines. So whole invoices are brought together first and then totalled without moving again.
+    Of an invoice with very many lines, a task keeps only the distinct products.
+    """
     return (
-        ledger.where(F.col("invoice_no").isNotNull())
+        in_parts(ledger, "invoice_no")
+        .where(F.col("invoice_no").isNotNull())
         .groupBy("invoice_no")
         .agg(
             F.min("customer_id").alias("customer_id"),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from rfmkit import jobs
 from rfmkit.plans import ledger as ledger_plans
 from rfmkit.plans import refunds
-from tests.helpers import ledger_rows
+from tests.helpers import ledger_rows, ts
 
 CORE_JOBS = [
     "rfm_profile",
@@ -99,6 +99,23 @@ def test_copies_are_sought_in_small_parts(spark, monkeypatch):
         assert found.count() == lines
 
 
+def test_invoices_are_brought_together_once_before_they_are_totalled(spark, monkeypatch):
+    """One shuffle into parts that follow the number of lines; no task groups a whole file's lines before it."""
+    monkeypatch.setattr(ledger_plans, "LINES_PER_PART", 100)
+    when = "2024-01-01 10:00:00"
+    big = [(i % 7 or None, "big", when, 1, "0.50", f"P{i % 30}") for i in range(600)]
+    odd = [(None, None, when, 5, "1.00"), (None, "C1", None, -1, None), (2, "C1", None, -1, None), (1, "", when, 2, "1.00"), (1, "", when, 2, "1.00")]
+    found = ledger_plans.invoice_totals(ledger_rows(spark, big + odd))
+    plan = _plan(found)
+    assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange") < plan.index("isnotnull(invoice_no")
+    assert found.rdd.getNumPartitions() == 7
+    assert sorted((r.invoice_no, r.customer_id, r.invoice_ts, r.kind, r.lines, r.units, r.products, str(r.net_amount)) for r in found.collect()) == [
+        ("", 1, ts(when), "sale", 2, 4, 1, "4.0000"),
+        ("C1", 2, None, "cancellation", 2, -2, 1, "0.0000"),
+        ("big", 1, ts(when), "sale", 600, 600, 30, "300.0000"),
+    ]
+
+
 def test_quality_report_groups_lines_only_when_copies_are_together(spark):
     plan = _plan(ledger_plans.quality_report(ledger_rows(spark, [(1, "a", "2024-01-01 10:00:00", 1, "1.00")])))
     by_line = [line for line in plan.splitlines() if "HashAggregate(keys=[customer_id" in line]

basket_pair_affinity: broadcast frequent products and count pairs by their numbers

Symptom: basket_pair_affinity shuffled 317 MB and read 440 MB of shuffle files over 6.7 million lines, which take 68 MB in Parquet.
Evidence: All baskets were shuffled by product only to drop rare ones, then again by invoice, and two product codes travelled with each pair count.
Fix: The list of frequent products is broadcast. Each of them is on a thousandth of all invoices, so there are at most a thousand times the mean basket's products, whatever the size of the ledger. Its row numbers stand for the codes until pairs are counted. cross_sell_suggestions uses the same step.
Effect: at 1 GB of input CPU 1382 -> 823 s, shuffle 2.34 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 39 -> 21 s, peak JVM execution memory of a task 537 -> 436 MB; at 6 GB of input CPU 5868 -> 4601 s, shuffle 17.05 -> 11.36 GB, spill 0.00 -> 0.00 GB, read 4.70 -> 4.70 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 998 -> 959 s, shuffle 1.99 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 28 -> 20 s, peak JVM execution memory of a task 503 -> 403 MB.

@@ -168,29 +168,41 @@ def frequent_pairs(ledger: DataFrame, min_share: float = 0.001, min_count: int =
     even an invoice holding a large share of all lines yields at most one row
     per frequent product, and the join output feeds a partial aggregation in
     the same task, so only combined (pair, count) rows are shuffled.
+
+    Products that reach the threshold are few at any size: each is on a ``min_share`` of all
+    invoices, so there are at most (mean products per invoice) / ``min_share``. That list is
+    broadcast, and its row numbers, in binary order of the codes, stand for the codes while pairs are counted.
     """
     baskets = (
-        ledger.where(is_valid_sale() & F.col("invoice_no").isNotNull() & ~F.col("stock_code").isin(SERVICE_CODES))
+        ledger.where(
+            is_valid_sale()
+            & F.col("invoice_no").isNotNull()
+            & F.col("stock_code").isNotNull()
+            & ~F.col("stock_code").isin(SERVICE_CODES)
+        )
         .select("invoice_no", "stock_code")
         .dropDuplicates()
     )
     n_baskets = baskets.agg(F.count_distinct("invoice_no")).first()[0]
     threshold = max(min_count, math.ceil(Fraction(str(min_share)) * n_baskets))
     item_counts = baskets.groupBy("stock_code").agg(F.count(F.lit(1)).alias("n_item"))
-    frequent = item_counts.where(F.col("n_item") >= threshold)
-    kept = baskets.join(frequent.select("stock_code"), "stock_code", "left_semi")
-    a = kept.select("invoice_no", F.col("stock_code").alias("code_a"))
-    b = kept.select("invoice_no", F.col("stock_code").alias("code_b"))
+    frequent = F.broadcast(
+        item_counts.where(F.col("n_item") >= threshold).withColumn("item", F.row_number().over(Window.orderBy("stock_code")))
+    )
+    kept = baskets.join(frequent, "stock_code")
+    a = kept.select("invoice_no", F.col("item").alias("item_a"))
+    b = kept.select("invoice_no", F.col("item").alias("item_b"))
     pairs = (
         a.join(b, "invoice_no")
-        .where(F.col("code_a") < F.col("code_b"))
-        .groupBy("code_a", "code_b")
+        .where(F.col("item_a") < F.col("item_b"))
+        .groupBy("item_a", "item_b")
         .agg(F.count(F.lit(1)).alias("pair_invoices"))
         .where(F.col("pair_invoices") >= threshold)
     )
-    na = frequent.select(F.col("stock_code").alias("code_a"), F.col("n_item").alias("n_a"))
-    nb = frequent.select(F.col("stock_code").alias("code_b"), F.col("n_item").alias("n_b"))
-    return pairs.join(na, "code_a").join(nb, "code_b"), n_baskets
+    na = frequent.select(F.col("item").alias("item_a"), F.col("stock_code").alias("code_a"), F.col("n_item").alias("n_a"))
+    nb = frequent.select(F.col("item").alias("item_b"), F.col("stock_code").alias("code_b"), F.col("n_item").alias("n_b"))
+    named = pairs.join(F.broadcast(na), "item_a").join(F.broadcast(nb), "item_b")
+    return named.select("code_a", "code_b", "pair_invoices", "n_a", "n_b"), n_baskets
 
 
 def basket_pair_affinity(ledger: DataFrame, min_share: float = 0.001, min_count: int = 2) -> DataFrame:

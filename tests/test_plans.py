@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 
 from rfmkit import jobs
 from rfmkit.plans import ledger as ledger_plans
-from rfmkit.plans import refunds
+from rfmkit.plans import products, refunds
+from rfmkit.sources.ledger import load_ledger
 from tests.helpers import ledger_rows, ts
 
 CORE_JOBS = [
@@ -123,6 +124,25 @@ def test_quality_report_groups_lines_only_when_copies_are_together(spark):
     assert by_line and all(plan.splitlines().index(line) < exchange for line in by_line)
 
 
+def test_only_baskets_and_pair_counts_are_shuffled_for_pairs(spark):
+    """Frequent products are few and broadcast; the one join that shuffles meets a basket with itself."""
+    when = "2024-01-01 10:00:00"
+    baskets = {"1": ["a", "C", "é", "a"], "2": ["C", "a", None, "POST"], "3": ["é", "POST"], "4": ["é", "a", "rare"], "5": [None], "": ["C", "é", "Z"], None: ["a", "C"]}
+    ledger = ledger_rows(spark, [(1, invoice, when, 1, "1.00", code) for invoice, codes in baskets.items() for code in codes])
+    found, invoices = products.frequent_pairs(ledger)
+    plan = _plan(found)
+    assert (plan.count("SortMergeJoin"), plan.count("BroadcastHashJoin")) == (1, 4)
+    assert invoices == 5
+    assert sorted((r.code_a, r.code_b, r.pair_invoices, r.n_a, r.n_b) for r in found.collect()) == [("C", "a", 2, 3, 3), ("C", "é", 2, 3, 4), ("a", "é", 2, 3, 4)]
+
+
+def test_pairs_shuffle_the_ledger_once(spark, small_dir):
+    found, _ = products.frequent_pairs(load_ledger(spark, small_dir))
+    found.collect()
+    final = _plan(found).split("Initial Plan")[0]
+    assert final.count("FileScan parquet") == 1 and "ReusedExchange" in final
+
+
 def test_refund_audit_compares_only_lines_of_returned_products(spark):
     ledger = ledger_rows(spark, [(1, "a", "2024-01-01 10:00:00", 1, "1.00")])
     plan = refunds.refund_loophole_audit(ledger)._jdf.queryExecution().optimizedPlan().toString().splitlines()

@@ -25,6 +25,9 @@ LINES_PER_PART = 200_000
 #: file at once (``spark.shuffle.sort.bypassMergeThreshold``); beyond, a task holds all its lines in memory.
 MOST_PARTS = 200
 
+#: Bytes that a stored line takes at least, compressed. Most take more; their parts are then smaller than need be.
+BYTES_PER_LINE = 5
+
 # Rejection rules for ledger lines, first failure wins.
 NO_CUSTOMER = "no_customer"
 NON_POSITIVE_QUANTITY = "non_positive_quantity"
@@ -55,19 +58,31 @@ def is_late(start="invoice_ts", end="ingested_at") -> Column:
     return F.coalesce(delay_micros(start, end) >= LATE_AFTER_MICROS, F.lit(False))
 
 
-def in_parts(ledger: DataFrame, *columns: str) -> DataFrame:
+def in_parts(ledger: DataFrame, *columns: str, lines: int | None = None) -> DataFrame:
     """The ledger's lines in parts of about ``LINES_PER_PART``, with lines equal in ``columns`` in one part.
 
     For groups so small that grouping lines before they are dealt out would only fill memory with
     a whole file's lines. The number of parts follows the number of lines up to ``MOST_PARTS``; in
-    larger ledgers the parts grow, by about 0.6 GB of memory for a million lines.
+    larger ledgers the parts grow, by about 0.6 GB of memory for a million lines. Lines are counted
+    unless ``lines`` says about how many there are.
+    """
+    lines = ledger.count() if lines is None else lines
+    return ledger.repartition(min(lines // LINES_PER_PART + 1, MOST_PARTS), *columns)
+
+
+def lines_by_size(ledger: DataFrame) -> int | None:
+    """The most lines that stored files are likely to hold, told by their size; null when Spark does not know it.
+
+    For a batch of a stream, where even a count reads all columns.
     """
-    return ledger.repartition(min(ledger.count() // LINES_PER_PART + 1, MOST_PARTS), *columns)
+    size = int(ledger._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    unknown = int(ledger.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes())
+    return size // BYTES_PER_LINE if size < unknown else None
 
 
-def copies_together(ledger: DataFrame) -> DataFrame:
+def copies_together(ledger: DataFrame, lines: int | None = None) -> DataFrame:
     """The ledger's lines in parts of bounded size, with all copies of a line in one part."""
-    return in_parts(ledger.select(*LEDGER_COLUMNS), *LEDGER_COLUMNS)
+    return in_parts(ledger.select(*LEDGER_COLUMNS), *LEDGER_COLUMNS, lines=lines)
 
 
 def copy_counts(ledger: DataFrame) -> DataFrame:
@@ -80,9 +95,9 @@ def duplicate_lines(ledger: DataFrame) -> DataFrame:
     return copy_counts(ledger).where(F.col("copies") > 1)
 
 
-def dedup_lines(ledger: DataFrame) -> DataFrame:
-    """One copy of each distinct line."""
-    return copies_together(ledger).dropDuplicates()
+def dedup_lines(ledger: DataFrame, lines: int | None = None) -> DataFrame:
+    """One copy of each distinct line; ``lines`` as for :func:`in_parts`."""
+    return copies_together(ledger, lines).dropDuplicates()
 
 
 def _count_if(cond: Column) -> Column:

@@ -155,9 +155,10 @@ def append_new_lines(batch: DataFrame, out_path: str) -> None:
     """Append the distinct lines of ``batch`` that the ledger at ``out_path`` does not hold yet.
 
     Copies share their arrival time, so only lines that arrived on the same days are compared.
+    Each use of ``batch`` reads its files anew, so their size tells how many parts to make, not a count.
     """
     spark = batch.sparkSession
-    lines = ledger_plans.dedup_lines(batch)
+    lines = ledger_plans.dedup_lines(batch, ledger_plans.lines_by_size(batch))
     if exists(spark, out_path):
         arrived = F.to_date("ingested_at")
         days = batch.select(arrived.alias("day")).distinct()

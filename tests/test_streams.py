@@ -14,6 +14,7 @@ from rfmkit.plans import profile, segments, shoppers
 from rfmkit.sources.ledger import LEDGER_SCHEMA, load_ledger
 from rfmkit.sources.tables import SHOPPER_UPDATES_SCHEMA, load_shopper_updates
 from rfmkit.streaming import ledger_streams as streams
+from tests.helpers import ledger_rows
 from tests.reference import _norm
 
 
@@ -88,6 +89,31 @@ def test_dedup_needs_no_memory_of_the_stream(spark, feed_dir, scratch_dir):
     assert not os.path.exists(f"{scratch_dir}/checkpoint/state")
 
 
+def test_dedup_reads_a_first_batch_once(spark, feed_dir, scratch_dir):
+    """Finding the number of parts does not read its files again."""
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def counted(quantity):
+        read.add(1)
+        return quantity
+
+    stream = streams.read_stream(spark, feed_dir, LEDGER_SCHEMA).withColumn("quantity", counted("quantity"))
+    out = streams.dedup_stream(stream, f"{scratch_dir}/lines", f"{scratch_dir}/checkpoint")
+    arrived = spark.read.schema(LEDGER_SCHEMA).parquet(feed_dir)
+    assert read.value == arrived.count()
+    _same(out, arrived.distinct())
+
+
+def test_a_batch_of_unknown_size_is_counted(spark, scratch_dir):
+    rows = [(None, None, None, 1, None), (None, None, None, 1, None), (1, "a", "2024-01-01 10:00:00", 1, "1.00")]
+    batch = ledger_rows(spark, rows)
+    assert ledger_plans.lines_by_size(batch) is None
+    for _ in range(2):
+        streams.append_new_lines(batch, f"{scratch_dir}/lines")
+    _same(spark.read.parquet(f"{scratch_dir}/lines"), batch.distinct())
+
+
 def test_ingest_keeps_every_row_once(spark, small_dir, feed_dir):
     _split(os.path.join(small_dir, "retail_lines.parquet"), feed_dir, 4, 3, 4)
     base = tempfile.mkdtemp(prefix="run-out-")
